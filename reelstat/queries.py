@@ -247,3 +247,189 @@ def parse_user_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_name_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     return landing.parse_name_csv_lines(_t(spark, root).landing_lines)
+
+
+# Reading and publishing datasets ---------------------------------------------
+# These write under a fresh folder of the shared root and return what they
+# read back.
+
+def _work(spark: SparkSession, name: str) -> str:
+    from reelstat.session import work_dir
+    return work_dir(spark, name)
+
+
+def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import datasets
+    return datasets.csv_with_inferred_types(
+        spark, _t(spark, root).movies, f"{_work(spark, 'csv_inferred')}/movies_csv")
+
+
+def read_parquet_with_schema(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.sources.files import read_parquet
+    return read_parquet(spark, _t(spark, root).path("ratings"),
+                        "movie_id BIGINT, user_id BIGINT, rating INT")
+
+
+def read_orc_with_schema(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import datasets
+    return datasets.orc_with_schema(spark, _t(spark, root).users,
+                                    f"{_work(spark, 'orc_users')}/users_orc")
+
+
+def csv_single_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import datasets
+    return datasets.csv_round_trip(spark, _t(spark, root).movies,
+                                   f"{_work(spark, 'csv_round_trip')}/movies_csv")
+
+
+def write_ratings_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import datasets
+    return datasets.write_ratings_by_month(
+        spark, _t(spark, root).ratings, f"{_work(spark, 'ratings_by_month')}/ratings")
+
+
+def partition_pruned_month_read(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import datasets
+    path = f"{_work(spark, 'ratings_by_month')}/ratings"
+    datasets.write_ratings_by_month(spark, _t(spark, root).ratings, path)
+    return datasets.read_rating_month(spark, path, 2023, "07")
+
+
+def write_save_modes(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import datasets
+    return datasets.save_mode_steps(spark, _t(spark, root).movies,
+                                    f"{_work(spark, 'save_modes')}/movies")
+
+
+def write_by_format_router(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import datasets
+    return datasets.route_by_format(spark, _t(spark, root).movies, "ori_movies",
+                                    _work(spark, "format_router"))
+
+
+def quarantine_invalid_ratings(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import datasets
+    t = _t(spark, root)
+    out = _work(spark, "quarantine")
+    return datasets.quarantine_ratings(spark, t.ratings, t.movies,
+                                       f"{out}/ratings_valid", f"{out}/ratings_quarantine")
+
+
+# Whole jobs -------------------------------------------------------------------
+
+def ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import jobs
+    out = _work(spark, "ratings_job")
+    jobs.ratings_job(spark, root, out)
+    # A second run over the same root must leave the same datasets.
+    return jobs.ratings_job(spark, root, out)
+
+
+def text_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import jobs
+    return jobs.text_ratings_job(spark, _t(spark, root).landing_lines,
+                                 _work(spark, "text_ratings_job"))
+
+
+def names_job(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import jobs
+    return jobs.names_job(spark, _t(spark, root).landing_lines)
+
+
+def run_job_by_name(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.pipelines import jobs
+    config = {"tables_root": root, "output_root": _work(spark, "run_job_by_name"),
+              "delimiter": ",", "header": "True"}
+    return jobs.run_job(spark, " Ratings ", config).unionByName(
+        jobs.run_job(spark, "NAMES", config))
+
+
+class JobInterrupted(RuntimeError):
+    """Raised by a progress hook to stop a job part-way."""
+
+
+def ratings_job_rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Stop the ratings job after three of its seven datasets, then run it
+    again over the same output root."""
+    from reelstat.pipelines import jobs
+    out = _work(spark, "ratings_job_rerun")
+    written = []
+
+    def stop_after_three(name: str, fmt: str, path: str) -> None:
+        written.append((name, fmt))
+        if len(written) == 3:
+            raise JobInterrupted(f"stopped after {written}")
+
+    try:
+        jobs.ratings_job(spark, root, out, progress=stop_after_three)
+    except JobInterrupted:
+        pass
+    return jobs.ratings_job(spark, root, out)
+
+
+def load_rating_batches_once(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed ratings files in batches of up to five files; the
+    first attempt stops after writing a batch's rows but before recording
+    its files, as a crash would, and the restarted load continues."""
+    from reelstat.pipelines.incremental import LOADED_RATINGS_COLUMNS, RatingFileLoader
+    lines = _t(spark, root).landing_lines
+    loader = RatingFileLoader(spark, _work(spark, "rating_batches"))
+
+    def crash_once(stage: str, state={"crashed": False}) -> None:
+        if stage == "data_written" and not state["crashed"]:
+            state["crashed"] = True
+            raise JobInterrupted("stopped before recording the batch")
+
+    try:
+        loader.load_all(lines, max_files=5, hook=crash_once)
+    except JobInterrupted:
+        pass
+    loader.load_all(lines, max_files=5)
+    loader.load_all(lines)
+    return loader.table().select(*LOADED_RATINGS_COLUMNS)
+
+
+def stats_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of the ratings received before 2024, then the rest merged
+    in as one increment, merged twice to show the second merge is a no-op."""
+    from reelstat.pipelines.incremental import MovieStatsTable
+    ratings = _t(spark, root).ratings
+    cutoff = F.timestamp_seconds(F.lit(1704067200))
+    table = MovieStatsTable(spark, _work(spark, "movie_stats_table"))
+    table.merge(ratings.where(F.col("received_at") < cutoff), "received_before_2024")
+    table.merge(ratings.where(F.col("received_at") >= cutoff), "received_from_2024")
+    table.merge(ratings.where(F.col("received_at") >= cutoff), "received_from_2024")
+    return table.table()
+
+
+# Streaming --------------------------------------------------------------------
+
+def streaming_landing_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.streaming.jobs import ingest_rating_lines
+    from reelstat.streaming.sources import stream_table
+    out = _work(spark, "landing_ingest")
+    for _ in range(2):  # the second run resumes from the checkpoint
+        ingest_rating_lines(stream_table(spark, root, "landing_lines"),
+                            f"{out}/ratings", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/ratings").select(
+        "line_id", "file_name", "line_no", "user_id", "movie_id", "rating", "rated_at")
+
+
+def streaming_movie_stats(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.streaming.jobs import MOVIE_STATS_SCHEMA, latest_versions, movie_stats_stream
+    from reelstat.streaming.sources import stream_table
+    out = _work(spark, "stream_movie_stats")
+    for _ in range(2):
+        movie_stats_stream(stream_table(spark, root, "ratings"), f"{out}/stats",
+                           f"{out}/checkpoint")
+    return latest_versions(spark, f"{out}/stats", ["movie_id"], MOVIE_STATS_SCHEMA)
+
+
+def streaming_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.streaming.jobs import HOURLY_SCHEMA, hourly_counts_stream, latest_versions
+    from reelstat.streaming.sources import stream_table
+    out = _work(spark, "stream_hourly")
+    for _ in range(2):
+        hourly_counts_stream(stream_table(spark, root, "ratings"), f"{out}/hourly",
+                             f"{out}/checkpoint")
+    return latest_versions(spark, f"{out}/hourly", ["window_start"], HOURLY_SCHEMA)

@@ -75,25 +75,33 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
                     _field(f, 4).alias("zip_code")))
 
 
+def _literal_pattern(sep: str) -> str:
+    """A regular expression matching ``sep`` literally."""
+    return "\\Q" + sep.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def _trim_spaces_cr(field: Column) -> Column:
     return F.regexp_replace(field, r"^[ \r]+|[ \r]+\z", "")
 
 
-def name_data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of the name files: the first line of each file is its
-    header; empty lines are skipped."""
-    return landed_lines(lines, "names_").where(F.col("line_no") != 1)
+def name_data_lines(lines: DataFrame, header: bool = True) -> DataFrame:
+    """Data lines of the name files: with ``header`` the first line of each
+    file is its header; empty lines are skipped."""
+    data = landed_lines(lines, "names_")
+    return data.where(F.col("line_no") != 1) if header else data
 
 
-def parse_name_csv_lines(lines: DataFrame) -> DataFrame:
+def parse_name_csv_lines(lines: DataFrame, sep: str = ",",
+                         header: bool = True) -> DataFrame:
     """``ID, Name, Country, Timestamp`` lines to typed name rows; every field
-    is trimmed of the padding spaces around the commas before conversion."""
-    f = F.split(F.col("text"), ",", -1)
+    is trimmed of the padding spaces around the separators before
+    conversion."""
+    f = F.split(F.col("text"), _literal_pattern(sep), -1)
 
     def field(i: int) -> Column:
         return empty_to_null(_trim_spaces_cr(F.get(f, i)))
 
-    return (name_data_lines(lines)
+    return (name_data_lines(lines, header)
             .select("line_id",
                     strict_integer(field(0), "bigint").alias("name_id"),
                     field(1).alias("name"),
