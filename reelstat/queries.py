@@ -433,3 +433,42 @@ def streaming_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
         hourly_counts_stream(stream_table(spark, root, "ratings"), f"{out}/hourly",
                              f"{out}/checkpoint")
     return latest_versions(spark, f"{out}/hourly", ["window_start"], HOURLY_SCHEMA)
+
+
+# Similarity and graph ---------------------------------------------------------
+
+def co_rated_movie_pairs(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.plans import similarity
+    return similarity.co_rated_movie_pairs(_t(spark, root).ratings, 20, 1000)
+
+
+def item_similarity_top10(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.plans import similarity
+    return similarity.item_similarity_top_k(_t(spark, root).ratings, 10, 5, 1000)
+
+
+def movie_pagerank_corating(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.plans import similarity
+    pairs = similarity.co_rated_movie_pairs(_t(spark, root).ratings, 20, 1000)
+    edges = pairs.select(F.col("movie_a").alias("src"), F.col("movie_b").alias("dst"),
+                         F.col("common_users").cast("double").alias("w"))
+    return similarity.weighted_pagerank(edges).select(
+        F.col("id").alias("movie_id"), F.col("rank").alias("pagerank"))
+
+
+# Models -------------------------------------------------------------------------
+
+def rating_model_rmse(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.plans import models
+    return models.rating_model_rmse(_t(spark, root).ratings)
+
+
+def top10_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.plans import models
+    return models.top_recommendations(_t(spark, root).ratings, 10)
+
+
+def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from reelstat.plans import models
+    t = _t(spark, root)
+    return models.taste_clusters(t.ratings, catalogue.movie_genres_exploded(t.movies), 8)
