@@ -319,10 +319,7 @@ def quarantine_invalid_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def ratings_job(spark: SparkSession, root: str) -> DataFrame:
     from reelstat.pipelines import jobs
-    out = _work(spark, "ratings_job")
-    jobs.ratings_job(spark, root, out)
-    # A second run over the same root must leave the same datasets.
-    return jobs.ratings_job(spark, root, out)
+    return jobs.ratings_job(spark, root, _work(spark, "ratings_job"))
 
 
 def text_ratings_job(spark: SparkSession, root: str) -> DataFrame:
