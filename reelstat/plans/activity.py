@@ -179,14 +179,18 @@ def heavy_hitter_movies(ratings: DataFrame, share: float = 0.01) -> DataFrame:
 
 def bayesian_average_rating(ratings: DataFrame, m: int = 50) -> DataFrame:
     """Per-movie mean shrunk toward the global mean C with prior weight m:
-    ``(v * R + m * C) / (v + m)``. C is a scalar subquery."""
-    r = rated(ratings)
-    c = r.agg(F.avg("rating")).scalar()
-    per_movie = r.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"),
-                                          F.avg("rating").alias("avg_rating"))
+    ``(v * R + m * C) / (v + m)``.
+
+    C is a scalar subquery over the per-movie sums, so it reuses the
+    per-movie aggregation's shuffle instead of scanning the ratings again.
+    """
+    per_movie = (rated(ratings).groupBy("movie_id")
+                 .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("_sum"))
+                 .withColumn("avg_rating", F.col("_sum") / F.col("rating_count")))
+    c = per_movie.agg(F.sum("_sum") / F.sum("rating_count")).scalar()
     v, avg = F.col("rating_count"), F.col("avg_rating")
-    return per_movie.withColumn("weighted_rating",
-                                (v * avg + F.lit(m) * c) / (v + F.lit(m)))
+    return per_movie.select("movie_id", "rating_count", "avg_rating",
+                            ((v * avg + F.lit(m) * c) / (v + F.lit(m))).alias("weighted_rating"))
 
 
 def rating_sample_per_movie(ratings: DataFrame, fraction: float = 0.01,

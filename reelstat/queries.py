@@ -469,3 +469,8 @@ def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     from reelstat.plans import models
     t = _t(spark, root)
     return models.taste_clusters(t.ratings, catalogue.movie_genres_exploded(t.movies), 8)
+
+
+def rating_stats_per_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Min, max and mean rating per rated movie, without the catalogue."""
+    return catalogue.rating_stats_per_movie(_t(spark, root).ratings)
