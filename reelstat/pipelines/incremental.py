@@ -43,6 +43,11 @@ class RatingFileLoader:
     complete. A file name already recorded - including a copy that landed
     again later - is skipped. Within one batch a file that landed twice is
     read once: each (file, line number) keeps the line of its first landing.
+
+    Finding pending files reads only the file-name and line-id columns of the
+    landed lines, with the prefix filter pushed into the scan; run one batch
+    per arrival of new landings (``max_files`` caps a batch when a backlog
+    has built up).
     """
 
     LOG_SCHEMA = "file_name STRING, batch BIGINT"

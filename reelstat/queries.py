@@ -365,9 +365,9 @@ def ratings_job_rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_rating_batches_once(spark: SparkSession, root: str) -> DataFrame:
-    """Load the landed ratings files in batches of up to five files; the
-    first attempt stops after writing a batch's rows but before recording
-    its files, as a crash would, and the restarted load continues."""
+    """Load the landed ratings files; the first attempt stops after writing
+    the batch's rows but before recording its files, as a crash would, the
+    restarted load redoes that batch, and a further load finds nothing new."""
     from reelstat.pipelines.incremental import LOADED_RATINGS_COLUMNS, RatingFileLoader
     lines = _t(spark, root).landing_lines
     loader = RatingFileLoader(spark, _work(spark, "rating_batches"))
@@ -378,10 +378,10 @@ def load_rating_batches_once(spark: SparkSession, root: str) -> DataFrame:
             raise JobInterrupted("stopped before recording the batch")
 
     try:
-        loader.load_all(lines, max_files=5, hook=crash_once)
+        loader.load_all(lines, hook=crash_once)
     except JobInterrupted:
         pass
-    loader.load_all(lines, max_files=5)
+    loader.load_all(lines)
     loader.load_all(lines)
     return loader.table().select(*LOADED_RATINGS_COLUMNS)
 
