@@ -68,19 +68,36 @@ def sessionize(df: DataFrame, key: str, time: str, max_gap: int,
     """Each row with the start time of its session: a key's session starts at
     its first row and at every row more than ``max_gap`` after the previous
     row; a gap of exactly ``max_gap`` stays in the session. Rows with a null
-    key or time are dropped."""
-    rows = _with_previous(_timeline_rows(df, key, time, bucket_seconds), key, time, "_prev")
-    flagged = rows.withColumn(
-        "_start",
-        F.when(F.col("_prev").isNull() | ((F.col(time) - F.col("_prev")) > max_gap),
-               F.col(time)))
+    key or time are dropped.
+
+    One pass over each (key, bucket) finds the session starts inside the
+    bucket; whether a bucket's first row starts a session, and the latest
+    start before the bucket, come from a per-bucket table scanned per key.
+    The raw rows are shuffled once and joined once.
+    """
+    rows = _timeline_rows(df, key, time, bucket_seconds)
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(time)
+    prev = F.lag(time).over(in_bucket)
+    # Starts inside the bucket; the bucket's first row is decided below.
+    local = rows.withColumn(
+        "_start", F.when(prev.isNotNull() & ((F.col(time) - prev) > max_gap), F.col(time)))
     # A range frame takes in every row of the same time, so tied rows agree.
-    local = flagged.withColumn(
+    local = local.withColumn(
         "_start_local",
-        F.max("_start").over(Window.partitionBy(key, "_bucket").orderBy(time)
-                             .rangeBetween(Window.unboundedPreceding, 0)))
-    per_bucket = flagged.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    carry = _carry_from_previous_buckets(per_bucket, key, "_bucket_start", "_carry")
+        F.max("_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, 0)))
+    per_bucket = local.groupBy(key, "_bucket").agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"),
+        F.max("_start").alias("_inner_start"))
+    by_key = Window.partitionBy(key).orderBy("_bucket")
+    prev_last = F.lag("_last").over(by_key)
+    per_bucket = per_bucket.withColumn(
+        "_first_start",
+        F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > max_gap), F.col("_first")))
+    per_bucket = per_bucket.withColumn(
+        "_carry",
+        F.max(F.greatest("_first_start", "_inner_start"))
+        .over(by_key.rowsBetween(Window.unboundedPreceding, -1)))
+    carry = per_bucket.select(key, "_bucket", "_first_start", "_carry")
     return (local.join(carry, [key, "_bucket"], "left")
-            .withColumn(name, F.coalesce("_start_local", "_carry"))
-            .drop("_prev", "_start", "_start_local", "_carry", "_bucket"))
+            .withColumn(name, F.greatest("_start_local", "_first_start", "_carry"))
+            .drop("_start", "_start_local", "_first_start", "_carry", "_bucket"))
