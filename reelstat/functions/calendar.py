@@ -38,3 +38,19 @@ def day_start(seconds: Column) -> Column:
 
 def hour_start(seconds: Column) -> Column:
     return F.floor(seconds / 3600) * 3600
+
+
+def arrived_later_than(received_at: Column, event_seconds: Column, limit: int) -> Column:
+    """True when the arrival timestamp is more than ``limit`` seconds after
+    the epoch-second event time, compared to the microsecond; null when the
+    event time is null. Whole seconds and the sub-second part are compared
+    separately, so no value is rounded."""
+    whole = F.unix_seconds(received_at)
+    fraction = F.unix_micros(received_at) - whole * 1_000_000
+    delay = F.try_subtract(whole, event_seconds)
+    return (delay > limit) | ((delay == limit) & (fraction > 0))
+
+
+def arrival_delay_seconds(received_at: Column, event_seconds: Column) -> Column:
+    """Whole seconds from the event time to the arrival (fraction dropped)."""
+    return F.try_subtract(F.unix_seconds(received_at), event_seconds)

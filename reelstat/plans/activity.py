@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.functions.calendar import SECONDS_PER_DAY, day_start, epoch_month
+from reelstat.functions.calendar import (
+    SECONDS_PER_DAY, arrival_delay_seconds, arrived_later_than, day_start, epoch_date,
+    epoch_month,
+)
 from reelstat.operators.aggregate import window_stats
 from reelstat.operators.ranking import first_row_per_key, top_k_per_group, top_n
 from reelstat.operators.sampling import bernoulli_sample
@@ -242,3 +245,20 @@ def sliding_trending_movies(ratings: DataFrame, days: int = 7, n: int = 10) -> D
     ranked = top_k_per_group(counts, ["window_start"],
                              [F.col("rating_rows").desc(), F.col("movie_id").asc()], n)
     return ranked.select("window_start", "rank", "movie_id", "rating_rows")
+
+
+def late_arrival_report(ratings: DataFrame, late_after: int = 7200) -> DataFrame:
+    """Per UTC day of arrival: rows, rows arriving more than ``late_after``
+    seconds after their event time, and the largest delay seen. This is the
+    evidence for sizing a streaming watermark; rows without an event time
+    count as rows but not as late."""
+    received = F.col("received_at")
+    arrival_day = F.date_format(epoch_date(F.unix_seconds(received)), "yyyy-MM-dd")
+    return (ratings.select(
+                arrival_day.alias("arrival_day"),
+                arrived_later_than(received, F.col("rated_at"), late_after).alias("_late"),
+                arrival_delay_seconds(received, F.col("rated_at")).alias("_delay"))
+            .groupBy("arrival_day")
+            .agg(F.count(F.lit(1)).alias("rating_rows"),
+                 F.count_if(F.col("_late")).alias("late_rows"),
+                 F.max("_delay").alias("max_delay_seconds")))

@@ -474,3 +474,7 @@ def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
 def rating_stats_per_movie(spark: SparkSession, root: str) -> DataFrame:
     """Min, max and mean rating per rated movie, without the catalogue."""
     return catalogue.rating_stats_per_movie(_t(spark, root).ratings)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return activity.late_arrival_report(_t(spark, root).ratings, 7200)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelstat.functions.calendar import arrived_later_than
 from reelstat.sources.landing import parse_rating_lines
 
 log = logging.getLogger(__name__)
@@ -52,9 +53,8 @@ def ingest_rating_lines(lines: DataFrame, table_path: str, checkpoint: str,
 
 def on_time_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings with an event time that arrived at most two hours after it."""
-    arrival_delay = F.unix_seconds(F.col("received_at")) - F.col("rated_at")
-    return ratings.where(F.col("rated_at").isNotNull()
-                         & (arrival_delay <= LATE_AFTER_SECONDS))
+    late = arrived_later_than(F.col("received_at"), F.col("rated_at"), LATE_AFTER_SECONDS)
+    return ratings.where(F.col("rated_at").isNotNull() & ~late)
 
 
 def _versioned_writer(path: str):

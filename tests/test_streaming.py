@@ -73,3 +73,15 @@ def test_hourly_counts_drop_late_rows(spark, scratch):
     got = {r.window_start: (r.rating_rows, r.avg_rating) for r in
            latest_versions(spark, sink, ["window_start"], HOURLY_SCHEMA).collect()}
     assert got == {t0: (4, 10 / 3), t0 + 3600: (1, 4.0)}
+
+
+def test_lateness_is_exact_to_the_microsecond(spark):
+    from reelstat.functions.calendar import arrived_later_than
+    df = spark.createDataFrame(
+        [(1, 1_700_000_000, 1_700_007_200_000_000), (2, 1_700_000_000, 1_700_007_200_000_001),
+         (3, 1_700_000_000, 1_700_007_199_999_999), (4, None, 1_700_007_200_000_001)],
+        "id INT, rated_at BIGINT, micros BIGINT")
+    got = {r.id: r.late for r in df.select(
+        "id", arrived_later_than(F.timestamp_micros("micros"), F.col("rated_at"), 7200)
+        .alias("late")).collect()}
+    assert got == {1: False, 2: True, 3: False, 4: None}
