@@ -101,13 +101,21 @@ HOURLY_SCHEMA = "window_start BIGINT, rating_rows BIGINT, avg_rating DOUBLE"
 
 
 def hourly_counts_stream(ratings: DataFrame, sink_path: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         final_only: bool = False) -> StreamingQuery:
     """Rating rows and mean score per UTC hour of event time.
 
     Rows arriving more than two hours after their event time are dropped.
     The watermark trails the latest event time by the same two hours, so an
-    hour's state is dropped once no on-time row can reach it any more; until
-    then each micro-batch emits the hours it changed.
+    hour's state is dropped once no on-time row can reach it any more.
+
+    By default each micro-batch emits the hours it changed to a versioned
+    sink (read it with :func:`latest_versions`), so every hour is visible as
+    soon as it has rows, including the last hours of a finite stream. With
+    ``final_only`` the stream runs in append mode into a Parquet table: each
+    hour is written exactly once, when the watermark passes its end, and the
+    hours the watermark has not yet passed stay in state until later data
+    moves it.
     """
     events = (on_time_ratings(ratings)
               .withColumn("event_time", F.timestamp_seconds(F.col("rated_at")))
@@ -116,7 +124,11 @@ def hourly_counts_stream(ratings: DataFrame, sink_path: str, checkpoint: str,
               .agg(F.count(F.lit(1)).alias("rating_rows"), F.avg("rating").alias("avg_rating"))
               .select(F.unix_seconds(F.col("window.start")).alias("window_start"),
                       "rating_rows", "avg_rating"))
-    writer = (hourly.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_versioned_writer(sink_path)))
+    if final_only:
+        writer = (hourly.writeStream.outputMode("append").format("parquet")
+                  .option("path", sink_path).option("checkpointLocation", checkpoint))
+    else:
+        writer = (hourly.writeStream.outputMode("update")
+                  .option("checkpointLocation", checkpoint)
+                  .foreachBatch(_versioned_writer(sink_path)))
     return _finish(_start(writer, available_now), available_now)

@@ -85,3 +85,20 @@ def test_lateness_is_exact_to_the_microsecond(spark):
         "id", arrived_later_than(F.timestamp_micros("micros"), F.col("rated_at"), 7200)
         .alias("late")).collect()}
     assert got == {1: False, 2: True, 3: False, 4: None}
+
+
+def test_final_only_hours_are_written_once_after_the_watermark(spark, scratch):
+    landing = os.path.join(scratch, "ratings")
+    h = 1_700_000_000 - 1_700_000_000 % 3600
+    sink, ckpt = os.path.join(scratch, "final"), os.path.join(scratch, "ckpt")
+    _with_ts(spark, [(1, 1, 4, h + 10, h + 20), (2, 1, 2, h + 20, h + 30)]) \
+        .coalesce(1).write.parquet(os.path.join(landing, "a"))
+    hourly_counts_stream(_stream(spark, landing, RATINGS), sink, ckpt, final_only=True)
+    _with_ts(spark, [(3, 2, 5, h + 5 * 3600, h + 5 * 3600 + 1)]) \
+        .coalesce(1).write.parquet(os.path.join(landing, "b"))
+    hourly_counts_stream(_stream(spark, landing, RATINGS), sink, ckpt, final_only=True)
+    _with_ts(spark, [(4, 2, 1, h + 9 * 3600, h + 9 * 3600 + 1)]) \
+        .coalesce(1).write.parquet(os.path.join(landing, "c"))
+    hourly_counts_stream(_stream(spark, landing, RATINGS), sink, ckpt, final_only=True)
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
+    assert got == [(h, 2, 3.0), (h + 5 * 3600, 1, 5.0)]
