@@ -1,4 +1,4 @@
-"""Bucketed timeline scans against a brute-force reference, including a hot
+"""Bucketed timeline scans against a brute-force computation, including a hot
 user whose rows cross many buckets and rows sharing a time."""
 
 import random

@@ -3,7 +3,7 @@
 import pytest
 
 from reelstat import queries
-from reelstat.plans import reference_sql
+from reelstat.plans import duckdb_sql
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 
@@ -16,7 +16,7 @@ def test_results_ignore_session_time_zone(spark, name):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        cols, rows = duckdb_rows(root, reference_sql(name))
+        cols, rows = duckdb_rows(root, duckdb_sql(name))
         assert_same_rows(getattr(queries, name)(spark, root), cols, rows)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
