@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_UNIT = float(2 ** 53)
+
+
+def _uniform(seed: int, *identity: Column) -> Column:
+    """A number in [0, 1) determined by the seed and the row's identity."""
+    h = F.xxhash64(F.lit(seed), *identity)
+    return F.pmod(h, F.lit(2 ** 53)).cast("double") / F.lit(_UNIT)
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    The random stream is seeded per partition, so the same input files,
-    seed and settings give the same sample, and a task re-run after a lost
-    executor draws exactly the rows it drew before. Every group (for example
-    every movie) is therefore sampled independently at the same rate.
+    On a file scan every row is identified by its file and its position in
+    the file (Spark's ``_metadata`` columns); the draw is a hash of the seed
+    and that identity. The sample therefore depends only on the data and the
+    seed - not on how files are split into tasks or how many executors run
+    them - and a re-run task draws exactly the same rows. Identical rows at
+    different positions are drawn independently. Frames that do not come
+    straight from files fall back to Spark's per-partition seeded sampler.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    try:
+        draw = _uniform(seed, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        return df.where(draw < F.lit(fraction))
+    except AnalysisException:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -200,8 +200,8 @@ def rating_sample_per_movie(ratings: DataFrame, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
     """A repeatable Bernoulli sample of the rows with a movie id; every row
     is drawn independently, hence independently within every movie."""
-    return bernoulli_sample(ratings.where(F.col("movie_id").isNotNull())
-                            .select(*RATING_COLUMNS), fraction, seed)
+    return bernoulli_sample(ratings.where(F.col("movie_id").isNotNull()),
+                            fraction, seed).select(*RATING_COLUMNS)
 
 
 def user_rating_gaps(ratings: DataFrame) -> DataFrame:

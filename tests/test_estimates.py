@@ -63,6 +63,25 @@ def test_sample_is_repeatable_and_near_one_percent(spark, root):
     assert abs(a.count() - 0.01 * n) <= 6 * math.sqrt(0.0099 * n)
     assert a.exceptAll(ratings).count() == 0
 
+def test_sample_does_not_depend_on_task_splits(spark, root, scratch):
+    path = f"{scratch}/ratings"
+    (spark.read.parquet(f"{root}/ratings.parquet").coalesce(1).write
+     .option("parquet.block.size", 64 * 1024).parquet(path))
+    whole = spark.read.parquet(path)
+    whole_tasks = whole.rdd.getNumPartitions()
+    a = sorted(map(repr, activity.rating_sample_per_movie(whole, 0.05, 3).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        split = spark.read.parquet(path)
+        assert split.rdd.getNumPartitions() > whole_tasks
+        b = activity.rating_sample_per_movie(split, 0.05, 3)
+        assert sorted(map(repr, b.collect())) == a
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    frame = spark.createDataFrame(whole.limit(1000).collect(), whole.schema)
+    assert activity.rating_sample_per_movie(frame, 1.0, 7).count() == \
+        frame.where("movie_id IS NOT NULL").count()
+
 
 def test_pagerank_matches_direct_solution(spark):
     edges = pd.DataFrame({"src": [1, 1, 2, 3, 4, 5], "dst": [2, 3, 3, 4, 5, 1],
