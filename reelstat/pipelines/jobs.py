@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,20 +89,33 @@ def publish_ratings_datasets(spark: SparkSession, movies: DataFrame, ratings: Da
             progress(name, fmt, path)
         return path
 
-    for fmt in ("csv", "parquet", "orc"):
-        publish(movies, "ori_movies", fmt)
-    publish(ratings, "ori_ratings", "parquet")
-    publish(users, "ori_users", "parquet")
+    # The input copies are independent Spark jobs, and so are the two
+    # results: each group is submitted together, so small writes share the
+    # cluster with large ones instead of queueing behind them.
+    _run_together([(movies, "ori_movies", "csv"), (movies, "ori_movies", "parquet"),
+                   (movies, "ori_movies", "orc"), (ratings, "ori_ratings", "parquet"),
+                   (users, "ori_users", "parquet")], publish)
 
     def published(name: str) -> DataFrame:
         return spark.read.parquet(dataset_path(output_root, name, "parquet"))
 
     stored_movies, stored_ratings = published("ori_movies"), published("ori_ratings")
-    publish(movie_rating_stats(stored_movies, stored_ratings), "movies_stats", "parquet")
-    publish(user_top_movies(stored_movies, stored_ratings, 3), "user_top_movies", "parquet")
+    _run_together([
+        (movie_rating_stats(stored_movies, stored_ratings), "movies_stats", "parquet"),
+        (user_top_movies(stored_movies, stored_ratings, 3), "user_top_movies", "parquet"),
+    ], publish)
     return _written_datasets(spark, output_root, {"ori_movies": movies.schema})
 
 
+def _run_together(writes, publish) -> None:
+    """Submit independent writes from parallel driver threads and wait for
+    all of them; the first failure is raised once every write has ended."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(publish, df, name, fmt) for df, name, fmt in writes]
+    for f in futures:
+        f.result()
+
+
 def ratings_job(spark: SparkSession, tables_root: str, output_root: str,
                 progress: Progress | None = None) -> DataFrame:
     """The ratings job over the typed tables of ``tables_root``."""
