@@ -50,16 +50,21 @@ Progress = Callable[[str, str, str], None]
 
 
 def _report_inputs(movies: DataFrame, ratings: DataFrame, users: DataFrame) -> None:
-    counts = row_counts({"movies": movies, "ratings": ratings, "users": users}).collect()
-    for row in counts:
-        log.info("input %s: %d rows", row.table_name, row.row_count)
-    check = null_check(movies, "movie_id").first()
-    if check.passed:
+    """Log the row count of each input and the null check of the catalogue
+    key, computed together in one Spark job. The check only reports."""
+    counts = row_counts({"movies": movies, "ratings": ratings, "users": users})
+    check = null_check(movies, "movie_id").select(
+        F.lit("movies.movie_id is null").alias("table_name"),
+        F.col("null_count").alias("row_count"))
+    report = {r.table_name: r.row_count for r in counts.unionByName(check).collect()}
+    for name in ("movies", "ratings", "users"):
+        log.info("input %s: %d rows", name, report[name])
+    nulls = report["movies.movie_id is null"]
+    if nulls == 0:
         log.info("null check of movies.movie_id passed")
     else:
         log.warning("null check of movies.movie_id failed: %d null ids; the job "
-                    "continues, drop_null_key_movies cleans them on request",
-                    check.null_count)
+                    "continues, drop_null_key_movies cleans them on request", nulls)
 
 
 def _written_datasets(spark: SparkSession, root: str, schemas: dict) -> DataFrame:
