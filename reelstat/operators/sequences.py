@@ -101,3 +101,30 @@ def sessionize(df: DataFrame, key: str, time: str, max_gap: int,
     return (local.join(carry, [key, "_bucket"], "left")
             .withColumn(name, F.greatest("_start_local", "_first_start", "_carry"))
             .drop("_start", "_start_local", "_first_start", "_carry", "_bucket"))
+
+
+def sequence_numbers(df: DataFrame, key: str, time: str, tiebreak: list,
+                     name: str = "sequence",
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Number each key's rows 1, 2, 3... in ascending time (null times last),
+    ties broken by ``tiebreak``; tied rows still get distinct numbers.
+
+    Rows are numbered inside their (key, bucket) and offset by the number of
+    the key's rows in earlier buckets, a running sum over a small per-bucket
+    table. Null keys form one group; null times form the last bucket.
+    """
+    rows = (df.withColumn("_bucket", F.floor(F.col(time) / F.lit(bucket_seconds)))
+            .repartition(key, "_bucket"))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(
+        F.col(time).asc_nulls_last(), *tiebreak)
+    local = rows.withColumn("_local", F.row_number().over(in_bucket))
+    per_bucket = rows.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_bucket.select(
+        F.col(key).alias("_k"), F.col("_bucket").alias("_b"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    cond = local[key].eqNullSafe(carry["_k"]) & local["_bucket"].eqNullSafe(carry["_b"])
+    return (local.join(carry, cond, "left")
+            .withColumn(name, (F.col("_local") + F.col("_before")).cast("bigint"))
+            .drop("_local", "_before", "_bucket", "_k", "_b"))

@@ -12,7 +12,7 @@ from reelstat.functions.calendar import (
 from reelstat.operators.aggregate import window_stats
 from reelstat.operators.ranking import first_row_per_key, top_k_per_group, top_n
 from reelstat.operators.sampling import bernoulli_sample
-from reelstat.operators.sequences import previous_time, sessionize
+from reelstat.operators.sequences import previous_time, sequence_numbers, sessionize
 from reelstat.plans.catalogue import rated
 from reelstat.plans.checks import RATING_COLUMNS, valid_rating
 from reelstat.plans.people import normalized_gender, valid_age
@@ -262,3 +262,13 @@ def late_arrival_report(ratings: DataFrame, late_after: int = 7200) -> DataFrame
             .agg(F.count(F.lit(1)).alias("rating_rows"),
                  F.count_if(F.col("_late")).alias("late_rows"),
                  F.max("_delay").alias("max_delay_seconds")))
+
+
+def user_rating_sequence(ratings: DataFrame) -> DataFrame:
+    """Every ratings row with its position in the user's history: 1 for the
+    first rating, by rated time (unknown times last), then movie id, rating
+    and arrival time (nulls last). Null user ids form one group."""
+    return sequence_numbers(
+        ratings.select(*RATING_COLUMNS), "user_id", "rated_at",
+        [F.col("movie_id").asc_nulls_last(), F.col("rating").asc_nulls_last(),
+         F.col("received_at").asc_nulls_last()], name="rating_seq")

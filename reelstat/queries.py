@@ -478,3 +478,7 @@ def rating_stats_per_movie(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return activity.late_arrival_report(_t(spark, root).ratings, 7200)
+
+
+def user_rating_sequence(spark: SparkSession, root: str) -> DataFrame:
+    return activity.user_rating_sequence(_t(spark, root).ratings)

@@ -86,3 +86,22 @@ def test_user_sessions_query_shape(spark):
     assert out.columns == ["user_id", "session_start", "session_end", "rating_rows",
                            "distinct_movies"]
     assert Counter(tuple(r) for r in out.collect()) == _brute_sessions(rows)
+
+
+@pytest.mark.parametrize("bucket", [60, 3600])
+def test_sequence_numbers_match_sorting(spark, bucket):
+    from pyspark.sql import functions as F
+    from reelstat.operators.sequences import sequence_numbers
+    rows = _rows(5) + [(1, 3, None), (None, 4, 1_600_000_500)]
+    df = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rated_at BIGINT")
+    got = Counter(tuple(r) for r in sequence_numbers(
+        df, "user_id", "rated_at", [F.col("movie_id").asc_nulls_last()],
+        bucket_seconds=bucket).select("user_id", "movie_id", "rated_at", "sequence").collect())
+    per_user = defaultdict(list)
+    for u, m, t in rows:
+        per_user[u].append((t is None, t or 0, m is None, m or 0, u, m, t))
+    want = Counter()
+    for items in per_user.values():
+        for i, item in enumerate(sorted(items), start=1):
+            want[(item[4], item[5], item[6], i)] += 1
+    assert got == want
