@@ -134,3 +134,24 @@ def test_recommendations_exclude_rated_movies(spark, root):
     assert recs.join(ratings, ["user_id", "movie_id"], "left_semi").count() == 0
     per_user = recs.groupBy("user_id").agg(F.max("rank").alias("k"), F.count("*").alias("n"))
     assert per_user.where("n > 10 OR k > 10").count() == 0
+
+
+def test_taste_clusters_separate_opposite_tastes(spark):
+    from reelstat.plans import catalogue, models
+    # Made-up catalogue and ratings: users 1-10 love dramas, 11-20 love comedies.
+    movies = spark.createDataFrame(
+        [(m, f"M{m} (2000)", "Drama" if m <= 5 else "Comedy") for m in range(1, 11)],
+        "movie_id BIGINT, title STRING, genres STRING")
+    rows = []
+    for u in range(1, 21):
+        for m in range(1, 11):
+            likes = (m <= 5) == (u <= 10)
+            rows.append((u, m, 5 if likes else 1, 1_600_000_000 + m, None))
+    ratings = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating INT, "
+                                          "rated_at BIGINT, received_at TIMESTAMP")
+    got = {r.user_id: r.cluster for r in models.taste_clusters(
+        ratings, catalogue.movie_genres_exploded(movies), k=2).collect()}
+    assert len(got) == 20
+    assert len({got[u] for u in range(1, 11)}) == 1
+    assert len({got[u] for u in range(11, 21)}) == 1
+    assert got[1] != got[11]
