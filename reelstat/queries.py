@@ -13,9 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.plans import activity, catalogue, checks, genres, people
+from reelstat.operators.quality import null_check
+from reelstat.pipelines import datasets, jobs
+from reelstat.pipelines.incremental import (
+    LOADED_RATINGS_COLUMNS, MovieStatsTable, RatingFileLoader,
+)
+from reelstat.plans import activity, catalogue, checks, genres, models, people, similarity
+from reelstat.session import work_dir
 from reelstat.sources import landing
+from reelstat.sources.files import read_parquet
 from reelstat.sources.tables import Tables
+from reelstat.streaming.jobs import (
+    HOURLY_SCHEMA, MOVIE_STATS_SCHEMA, hourly_counts_stream, ingest_rating_lines,
+    latest_versions, movie_stats_stream,
+)
+from reelstat.streaming.sources import stream_table
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -110,7 +122,6 @@ def movie_rating_stats_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_check_movie_id(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.operators.quality import null_check
     return null_check(_t(spark, root).movies, "movie_id")
 
 
@@ -254,61 +265,51 @@ def parse_name_csv_lines(spark: SparkSession, root: str) -> DataFrame:
 # read back.
 
 def _work(spark: SparkSession, name: str) -> str:
-    from reelstat.session import work_dir
     return work_dir(spark, name)
 
 
 def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import datasets
     return datasets.csv_with_inferred_types(
         spark, _t(spark, root).movies, f"{_work(spark, 'csv_inferred')}/movies_csv")
 
 
 def read_parquet_with_schema(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.sources.files import read_parquet
     return read_parquet(spark, _t(spark, root).path("ratings"),
                         "movie_id BIGINT, user_id BIGINT, rating INT")
 
 
 def read_orc_with_schema(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import datasets
     return datasets.orc_with_schema(spark, _t(spark, root).users,
                                     f"{_work(spark, 'orc_users')}/users_orc")
 
 
 def csv_single_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import datasets
     return datasets.csv_round_trip(spark, _t(spark, root).movies,
                                    f"{_work(spark, 'csv_round_trip')}/movies_csv")
 
 
 def write_ratings_partitioned(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import datasets
     return datasets.write_ratings_by_month(
         spark, _t(spark, root).ratings, f"{_work(spark, 'ratings_by_month')}/ratings")
 
 
 def partition_pruned_month_read(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import datasets
     path = f"{_work(spark, 'ratings_by_month')}/ratings"
     datasets.write_ratings_by_month(spark, _t(spark, root).ratings, path)
     return datasets.read_rating_month(spark, path, 2023, "07")
 
 
 def write_save_modes(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import datasets
     return datasets.save_mode_steps(spark, _t(spark, root).movies,
                                     f"{_work(spark, 'save_modes')}/movies")
 
 
 def write_by_format_router(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import datasets
     return datasets.route_by_format(spark, _t(spark, root).movies, "ori_movies",
                                     _work(spark, "format_router"))
 
 
 def quarantine_invalid_ratings(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import datasets
     t = _t(spark, root)
     out = _work(spark, "quarantine")
     return datasets.quarantine_ratings(spark, t.ratings, t.movies,
@@ -318,23 +319,19 @@ def quarantine_invalid_ratings(spark: SparkSession, root: str) -> DataFrame:
 # Whole jobs -------------------------------------------------------------------
 
 def ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import jobs
     return jobs.ratings_job(spark, root, _work(spark, "ratings_job"))
 
 
 def text_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import jobs
     return jobs.text_ratings_job(spark, _t(spark, root).landing_lines,
                                  _work(spark, "text_ratings_job"))
 
 
 def names_job(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import jobs
     return jobs.names_job(spark, _t(spark, root).landing_lines)
 
 
 def run_job_by_name(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.pipelines import jobs
     config = {"tables_root": root, "output_root": _work(spark, "run_job_by_name"),
               "delimiter": ",", "header": "True"}
     return jobs.run_job(spark, " Ratings ", config).unionByName(
@@ -348,7 +345,6 @@ class JobInterrupted(RuntimeError):
 def ratings_job_rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Stop the ratings job after three of its seven datasets, then run it
     again over the same output root."""
-    from reelstat.pipelines import jobs
     out = _work(spark, "ratings_job_rerun")
     written = []
 
@@ -368,7 +364,6 @@ def load_rating_batches_once(spark: SparkSession, root: str) -> DataFrame:
     """Load the landed ratings files; the first attempt stops after writing
     the batch's rows but before recording its files, as a crash would, the
     restarted load redoes that batch, and a further load finds nothing new."""
-    from reelstat.pipelines.incremental import LOADED_RATINGS_COLUMNS, RatingFileLoader
     lines = _t(spark, root).landing_lines
     loader = RatingFileLoader(spark, _work(spark, "rating_batches"))
 
@@ -389,7 +384,6 @@ def load_rating_batches_once(spark: SparkSession, root: str) -> DataFrame:
 def stats_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of the ratings received before 2024, then the rest merged
     in as one increment, merged twice to show the second merge is a no-op."""
-    from reelstat.pipelines.incremental import MovieStatsTable
     ratings = _t(spark, root).ratings
     cutoff = F.timestamp_seconds(F.lit(1704067200))
     table = MovieStatsTable(spark, _work(spark, "movie_stats_table"))
@@ -402,8 +396,6 @@ def stats_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
 # Streaming --------------------------------------------------------------------
 
 def streaming_landing_ingest(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.streaming.jobs import ingest_rating_lines
-    from reelstat.streaming.sources import stream_table
     out = _work(spark, "landing_ingest")
     for _ in range(2):  # the second run resumes from the checkpoint
         ingest_rating_lines(stream_table(spark, root, "landing_lines"),
@@ -413,8 +405,6 @@ def streaming_landing_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_movie_stats(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.streaming.jobs import MOVIE_STATS_SCHEMA, latest_versions, movie_stats_stream
-    from reelstat.streaming.sources import stream_table
     out = _work(spark, "stream_movie_stats")
     for _ in range(2):
         movie_stats_stream(stream_table(spark, root, "ratings"), f"{out}/stats",
@@ -423,8 +413,6 @@ def streaming_movie_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.streaming.jobs import HOURLY_SCHEMA, hourly_counts_stream, latest_versions
-    from reelstat.streaming.sources import stream_table
     out = _work(spark, "stream_hourly")
     for _ in range(2):
         hourly_counts_stream(stream_table(spark, root, "ratings"), f"{out}/hourly",
@@ -435,17 +423,14 @@ def streaming_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 # Similarity and graph ---------------------------------------------------------
 
 def co_rated_movie_pairs(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.plans import similarity
     return similarity.co_rated_movie_pairs(_t(spark, root).ratings, 20, 1000)
 
 
 def item_similarity_top10(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.plans import similarity
     return similarity.item_similarity_top_k(_t(spark, root).ratings, 10, 5, 1000)
 
 
 def movie_pagerank_corating(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.plans import similarity
     pairs = similarity.co_rated_movie_pairs(_t(spark, root).ratings, 20, 1000)
     edges = pairs.select(F.col("movie_a").alias("src"), F.col("movie_b").alias("dst"),
                          F.col("common_users").cast("double").alias("w"))
@@ -456,17 +441,14 @@ def movie_pagerank_corating(spark: SparkSession, root: str) -> DataFrame:
 # Models -------------------------------------------------------------------------
 
 def rating_model_rmse(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.plans import models
     return models.rating_model_rmse(_t(spark, root).ratings)
 
 
 def top10_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.plans import models
     return models.top_recommendations(_t(spark, root).ratings, 10)
 
 
 def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from reelstat.plans import models
     t = _t(spark, root)
     return models.taste_clusters(t.ratings, catalogue.movie_genres_exploded(t.movies), 8)
 
