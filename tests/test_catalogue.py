@@ -102,3 +102,14 @@ def test_statistics_scan_reads_two_rating_columns(spark, tmp_path):
     plan = catalogue.movie_rating_stats(movies, stored)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "ReadSchema: struct<movie_id:bigint,rating:int>" in plan
+
+
+def test_movie_with_only_a_null_rating_keeps_null_statistics(spark):
+    movies = _movies(spark, [(1, "A", None), (2, "B", None)])
+    ratings = _ratings(spark, [(1, 1, None), (1, 2, 4)])
+    got = {r.movie_id: (r.min_rating, r.max_rating, r.avg_rating)
+           for r in catalogue.movie_rating_stats(movies, ratings).collect()}
+    assert got == {1: (None, None, None), 2: (4, 4, 4.0)}
+    top = [(r.movie_id, r.rating_number) for r in
+           catalogue.user_top_movies(movies, ratings, 3).collect()]
+    assert top == [(2, 1), (1, 2)]

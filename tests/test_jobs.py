@@ -127,3 +127,21 @@ def test_stats_merge_equals_full_computation_and_is_idempotent(spark, root, scra
     full.merge(ratings, "all")
     assert sorted(map(tuple, table.table().collect())) == \
         sorted(map(tuple, full.table().collect()))
+
+
+def test_missing_input_raises_and_session_stays_usable(spark, scratch):
+    from pyspark.errors import AnalysisException
+    with pytest.raises(AnalysisException):
+        jobs.run_job(spark, "ratings", {"tables_root": os.path.join(scratch, "absent"),
+                                        "output_root": os.path.join(scratch, "out")})
+    assert spark.range(3).count() == 3
+
+
+def test_header_flag_false_reads_the_first_line_as_data(spark, scratch):
+    # Made-up name file without a header line.
+    lines = spark.createDataFrame(
+        [(1, "names_1.csv", 1, "1, Anna, India, 1600000000"),
+         (2, "names_1.csv", 2, "2, Ravi, India, 1600000001 ")],
+        "line_id BIGINT, file_name STRING, line_no INT, line STRING")
+    assert jobs.names_job(spark, lines, header=parse_bool("False")).first().row_count == 2
+    assert jobs.names_job(spark, lines, header=True).first().row_count == 1
