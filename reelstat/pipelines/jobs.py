@@ -10,9 +10,9 @@ and publishes seven datasets::
 
 Every write overwrites, and Spark's commit protocol makes a dataset visible
 only once it is complete, so a job stopped part-way is repaired by running it
-again. The inputs are published first and both results are computed from
-those Parquet copies, so text input is parsed exactly once. The caller owns
-the session; jobs never stop it.
+again. Text input is published first and both results are computed from
+its Parquet copies, so text is parsed exactly once; typed input feeds the
+results directly. The caller owns the session; jobs never stop it.
 """
 
 from __future__ import annotations
@@ -82,9 +82,16 @@ def _written_datasets(spark: SparkSession, root: str, schemas: dict) -> DataFram
 
 def publish_ratings_datasets(spark: SparkSession, movies: DataFrame, ratings: DataFrame,
                              users: DataFrame, output_root: str,
-                             progress: Progress | None = None) -> DataFrame:
+                             progress: Progress | None = None,
+                             from_copies: bool = False) -> DataFrame:
     """Count and check the inputs, publish the seven datasets and return one
-    row per dataset with the rows read back."""
+    row per dataset with the rows read back.
+
+    With ``from_copies`` the statistics and the top 3 are computed from the
+    published Parquet copies of the inputs (worth it when the inputs are
+    text, which is then parsed once); otherwise they are computed from the
+    inputs directly and all seven writes are submitted together.
+    """
     _report_inputs(movies, ratings, users)
 
     def publish(df: DataFrame, name: str, fmt: str) -> str:
@@ -94,21 +101,24 @@ def publish_ratings_datasets(spark: SparkSession, movies: DataFrame, ratings: Da
             progress(name, fmt, path)
         return path
 
-    # The input copies are independent Spark jobs, and so are the two
-    # results: each group is submitted together, so small writes share the
+    def results(m: DataFrame, r: DataFrame) -> list:
+        return [(movie_rating_stats(m, r), "movies_stats", "parquet"),
+                (user_top_movies(m, r, 3), "user_top_movies", "parquet")]
+
+    copies = [(movies, "ori_movies", "csv"), (movies, "ori_movies", "parquet"),
+              (movies, "ori_movies", "orc"), (ratings, "ori_ratings", "parquet"),
+              (users, "ori_users", "parquet")]
+    # Independent writes are submitted together, so small writes share the
     # cluster with large ones instead of queueing behind them.
-    _run_together([(movies, "ori_movies", "csv"), (movies, "ori_movies", "parquet"),
-                   (movies, "ori_movies", "orc"), (ratings, "ori_ratings", "parquet"),
-                   (users, "ori_users", "parquet")], publish)
-
-    def published(name: str) -> DataFrame:
-        return spark.read.parquet(dataset_path(output_root, name, "parquet"))
-
-    stored_movies, stored_ratings = published("ori_movies"), published("ori_ratings")
-    _run_together([
-        (movie_rating_stats(stored_movies, stored_ratings), "movies_stats", "parquet"),
-        (user_top_movies(stored_movies, stored_ratings, 3), "user_top_movies", "parquet"),
-    ], publish)
+    if from_copies:
+        _run_together(copies, publish)
+
+        def published(name: str) -> DataFrame:
+            return spark.read.parquet(dataset_path(output_root, name, "parquet"))
+
+        _run_together(results(published("ori_movies"), published("ori_ratings")), publish)
+    else:
+        _run_together(copies + results(movies, ratings), publish)
     return _written_datasets(spark, output_root, {"ori_movies": movies.schema})
 
 
@@ -136,7 +146,8 @@ def text_ratings_job(spark: SparkSession, lines: DataFrame, output_root: str,
     ratings = parse_rating_lines(lines).select("user_id", "movie_id", "rating", "rated_at")
     users = parse_user_lines(lines).select("user_id", "gender", "age", "occupation",
                                            "zip_code")
-    return publish_ratings_datasets(spark, movies, ratings, users, output_root, progress)
+    return publish_ratings_datasets(spark, movies, ratings, users, output_root, progress,
+                                    from_copies=True)
 
 
 def names_job(spark: SparkSession, lines: DataFrame, sep: str = ",",
