@@ -145,3 +145,9 @@ def test_header_flag_false_reads_the_first_line_as_data(spark, scratch):
         "line_id BIGINT, file_name STRING, line_no INT, line STRING")
     assert jobs.names_job(spark, lines, header=parse_bool("False")).first().row_count == 2
     assert jobs.names_job(spark, lines, header=True).first().row_count == 1
+
+
+def test_command_line_runs_a_job(spark, root, scratch, capsys):
+    from reelstat.__main__ import main
+    assert main(["names", "--tables-root", root, "--output-root", scratch]) == 0
+    assert "job=names" in capsys.readouterr().out
