@@ -68,13 +68,15 @@ def write_csv_single(df: DataFrame, path: str, header: bool = False,
                      mode: str = "overwrite", **options) -> None:
     """Write one comma-separated data file into the folder ``path``.
 
-    ``coalesce(1)`` funnels all rows through one writer task, so use it for
+    The rows are computed in parallel and then shuffled to a single writer
+    task (``repartition(1)``; ``coalesce(1)`` would also pull the upstream
+    work into that one task). One file means one writer, so use it for
     tables of bounded size (exports, catalogues); large tables belong in
     Parquet.
     """
     opts = dict(LOSSLESS_CSV)
     opts.update(options)
-    (df.coalesce(1).write.mode(normalize_mode(mode))
+    (df.repartition(1).write.mode(normalize_mode(mode))
        .options(header=header, **opts).csv(path))
 
 
