@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.calendar import epoch_date
+from reelstat.pipelines.concurrency import run_together
 from reelstat.plans.checks import RATING_COLUMNS, classify_ratings
 from reelstat.sinks.writers import (
     count_rows, normalize_format, normalize_mode, read_by_format, read_csv_lossless,
@@ -127,10 +128,11 @@ def quarantine_ratings(spark: SparkSession, ratings: DataFrame, movies: DataFram
     they failed, to a quarantine table; return the quarantine as read back.
 
     The classification is one lazy plan; each table's write evaluates only
-    its own side of it.
+    its own side of it, and the two writes are submitted together.
     """
     classified = classify_ratings(ratings, movies)
-    write_parquet(classified.where(F.col("reason").isNull()).select(*RATING_COLUMNS),
-                  valid_path)
-    write_parquet(classified.where(F.col("reason").isNotNull()), quarantine_path)
+    valid = classified.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
+    rejected = classified.where(F.col("reason").isNotNull())
+    run_together([lambda: write_parquet(valid, valid_path),
+                  lambda: write_parquet(rejected, quarantine_path)])
     return spark.read.parquet(quarantine_path)

@@ -19,13 +19,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.quality import null_check, row_counts
+from reelstat.pipelines.concurrency import run_together
 from reelstat.pipelines.config import JobConfig
 from reelstat.plans.catalogue import movie_rating_stats, user_top_movies
 from reelstat.sinks.writers import dataset_path, read_by_format, write_by_format
@@ -123,12 +123,7 @@ def publish_ratings_datasets(spark: SparkSession, movies: DataFrame, ratings: Da
 
 
 def _run_together(writes, publish) -> None:
-    """Submit independent writes from parallel driver threads and wait for
-    all of them; the first failure is raised once every write has ended."""
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        futures = [pool.submit(publish, df, name, fmt) for df, name, fmt in writes]
-    for f in futures:
-        f.result()
+    run_together([partial(publish, df, name, fmt) for df, name, fmt in writes])
 
 
 def ratings_job(spark: SparkSession, tables_root: str, output_root: str,
