@@ -17,5 +17,6 @@ def duckdb_sql(name: str) -> str:
 
 
 def duckdb_sql_names() -> list[str]:
+    """Names of the queries that have a DuckDB statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))

@@ -93,4 +93,5 @@ def table_null_profiles(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def input_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per named input table with its row count."""
     return row_counts(tables)

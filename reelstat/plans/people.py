@@ -18,6 +18,7 @@ def normalized_gender(gender: Column) -> Column:
 
 
 def valid_age(age: Column) -> Column:
+    """Ages of 1 to 120 are plausible."""
     return age.between(1, 120)
 
 
