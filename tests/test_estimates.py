@@ -155,3 +155,14 @@ def test_taste_clusters_separate_opposite_tastes(spark):
     assert len({got[u] for u in range(1, 11)}) == 1
     assert len({got[u] for u in range(11, 21)}) == 1
     assert got[1] != got[11]
+
+
+def test_large_ids_get_dense_indexes(spark):
+    from reelstat.plans.models import with_int_ids
+    x = spark.createDataFrame([(10 ** 12, 5, 1.0), (10 ** 12 + 7, 2 ** 40, 2.0), (3, 5, 3.0)],
+                              "user_id BIGINT, movie_id BIGINT, score DOUBLE")
+    got = with_int_ids(x).select("user_id", "user", "movie_id", "item").collect()
+    users = {r.user_id: r.user for r in got}
+    items = {r.movie_id: r.item for r in got}
+    assert sorted(users.values()) == [0, 1, 2] and users[3] == 0
+    assert sorted(set(items.values())) == [0, 1] and items[5] == 0
