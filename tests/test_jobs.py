@@ -93,7 +93,8 @@ def test_file_loader_loads_each_file_once_across_restarts(spark, scratch):
             (3, "ratings_b.dat", 1, "3::2::3::12"), (4, "ratings_b.dat", 2, ""),
             (5, "movies_a.dat", 1, "1::A::x"), (6, "ratings_c.dat", 1, "4::3::2::13"),
             (7, "ratings_b.dat", 1, "3::2::3::12"), (8, "ratings_b.dat", 2, "")]
-    lines = spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line_no INT, line STRING")
+    lines = spark.createDataFrame(
+        rows, "line_id BIGINT, file_name STRING, line_no INT, line STRING")
     loader = RatingFileLoader(spark, scratch)
 
     def crash(stage):

@@ -78,7 +78,8 @@ def test_csv_round_trip_is_lossless(spark, scratch):
 
 
 def test_save_modes(spark, scratch):
-    df = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "movie_id BIGINT, title STRING, genres STRING")
+    df = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")],
+                               "movie_id BIGINT, title STRING, genres STRING")
     steps = datasets.save_mode_steps(spark, df, os.path.join(scratch, "m"),
                                      ["Overwrite", "APPEND", "ignore", "error", "overwrite"])
     got = [(r.failed, r.row_count) for r in steps.orderBy("step").collect()]
