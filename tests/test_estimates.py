@@ -18,7 +18,13 @@ def root():
     return f"{data_dir()}/sf0.01"
 
 
-def test_approx_distinct_raters_within_error(spark, root):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return f"{data_dir()}/{request.param}"
+
+
+def test_approx_distinct_raters_within_error(spark, tables):
+    root = tables
     approx = {r.movie_id: r.approx_raters for r in
               queries.approx_distinct_raters_per_movie(spark, root).collect()}
     exact = {r.movie_id: r.raters for r in
@@ -30,7 +36,8 @@ def test_approx_distinct_raters_within_error(spark, root):
     assert all(approx[m] > 0 for m, e in exact.items() if e > 0)
 
 
-def test_approx_median_within_rank_error(spark, root):
+def test_approx_median_within_rank_error(spark, tables):
+    root = tables
     ratings = spark.read.parquet(f"{root}/ratings.parquet").where(
         "movie_id IS NOT NULL AND rating IS NOT NULL").toPandas()
     approx = queries.approx_median_rating_per_movie(spark, root).toPandas()
@@ -42,7 +49,8 @@ def test_approx_median_within_rank_error(spark, root):
         assert (values <= row.approx_median).sum() >= n / 2 - 0.01 * n
 
 
-def test_heavy_hitters_bounds(spark, root):
+def test_heavy_hitters_bounds(spark, tables):
+    root = tables
     counts = spark.read.parquet(f"{root}/ratings.parquet").where("movie_id IS NOT NULL") \
         .groupBy("movie_id").count().toPandas()
     n = counts["count"].sum()
