@@ -41,22 +41,21 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only a local-mode session without that setting gets a private
-    temporary folder; on a cluster the setting is required, because a
-    machine-local folder is not visible to other executors.
+    folder). Only a local-mode session without either gets a private
+    temporary folder, set as its checkpoint folder; on a cluster the setting
+    is required, because a machine-local folder is not visible to other
+    executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="reelstat-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelstat-"))
+        root = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

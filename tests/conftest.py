@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from reelstat.session import build_session
+from reelstat.session import build_session, shared_root
 
 
 def data_dir() -> str:
@@ -15,8 +15,7 @@ def data_dir() -> str:
 def spark():
     session = build_session("local[4]", app_name="reelstat-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelstat-ckpt-"))
+    shared_root(session)
     yield session
     session.stop()
 
