@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,13 +67,53 @@ def _versioned_writer(path: str):
     return write
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str],
-                    schema: str) -> DataFrame:
-    """The latest row per key from a versioned sink."""
-    data = spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
+def _snapshot_log(spark: SparkSession, snapshots: str) -> int | None:
+    """Batch id covered by the newest recorded snapshot, if any."""
+    try:
+        last = (spark.read.schema("upto BIGINT").parquet(f"{snapshots}/_log")
+                .agg(F.max("upto")).first()[0])
+    except AnalysisException:
+        return None
+    return None if last is None else int(last)
+
+
+def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: str,
+                    snapshots: str | None = None, keep_batch: bool = False) -> DataFrame:
+    """The latest row per key from a versioned sink.
+
+    With ``snapshots`` (see :func:`compact_versions`) only the newest
+    snapshot and the batches written after it are read - the filter on the
+    ``batch_id`` partition column prunes older batch folders - so the cost
+    of reading stays bounded however long the stream has run.
+    """
+    full = schema + ", batch_id BIGINT"
+    data = spark.read.schema(full).parquet(path)
+    upto = _snapshot_log(spark, snapshots) if snapshots else None
+    if upto is not None:
+        snap = spark.read.schema(full).parquet(f"{snapshots}/upto={upto}")
+        data = snap.unionByName(data.where(F.col("batch_id") > upto))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (data.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-            .drop("_v", "batch_id"))
+    latest = data.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
+    return latest if keep_batch else latest.drop("batch_id")
+
+
+def compact_versions(spark: SparkSession, path: str, keys: list[str], schema: str,
+                     snapshots: str) -> int | None:
+    """Write the latest row per key of a versioned sink as a snapshot folder
+    ``<snapshots>/upto=<batch>`` and record it in ``<snapshots>/_log``
+    afterwards; readers given ``snapshots`` then skip every batch it covers.
+    A compaction stopped before its record is simply redone. Returns the
+    batch id covered, or None when the sink is empty."""
+    upto = (spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
+            .agg(F.max("batch_id")).first()[0])
+    if upto is None or upto == _snapshot_log(spark, snapshots):
+        return upto
+    latest = latest_versions(spark, path, keys, schema, snapshots, keep_batch=True)
+    latest.where(F.col("batch_id") <= upto).write.mode("overwrite").parquet(
+        f"{snapshots}/upto={upto}")
+    (spark.createDataFrame([(int(upto),)], "upto BIGINT")
+     .write.mode("append").parquet(f"{snapshots}/_log"))
+    return int(upto)
 
 
 MOVIE_STATS_SCHEMA = ("movie_id BIGINT, rating_count BIGINT, min_rating INT, "

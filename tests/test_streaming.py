@@ -102,3 +102,25 @@ def test_final_only_hours_are_written_once_after_the_watermark(spark, scratch):
     hourly_counts_stream(_stream(spark, landing, RATINGS), sink, ckpt, final_only=True)
     got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
     assert got == [(h, 2, 3.0), (h + 5 * 3600, 1, 5.0)]
+
+
+def test_compacted_reads_equal_full_reads(spark, scratch):
+    from reelstat.streaming.jobs import compact_versions
+    landing = os.path.join(scratch, "ratings")
+    t0 = 1_700_000_000
+    rows = _ratings_rows(t0)
+    sink, ckpt, snaps = (os.path.join(scratch, n) for n in ("stats", "ckpt", "snapshots"))
+    _with_ts(spark, rows[:2]).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    movie_stats_stream(_stream(spark, landing, RATINGS), sink, ckpt)
+    assert compact_versions(spark, sink, ["movie_id"], MOVIE_STATS_SCHEMA, snaps) is not None
+    _with_ts(spark, rows[2:]).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    movie_stats_stream(_stream(spark, landing, RATINGS), sink, ckpt)
+
+    def read(snapshots=None):
+        return sorted(tuple(r) for r in latest_versions(
+            spark, sink, ["movie_id"], MOVIE_STATS_SCHEMA, snapshots).collect())
+
+    assert read(snaps) == read()
+    compact_versions(spark, sink, ["movie_id"], MOVIE_STATS_SCHEMA, snaps)
+    assert read(snaps) == read()
+    assert dict((r[0], r[1]) for r in read(snaps)) == {10: 2, 11: 1}
