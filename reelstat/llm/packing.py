@@ -7,6 +7,8 @@ stock, so that later documents find one that they fill.
 
 from __future__ import annotations
 
+import struct
+import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -19,21 +21,48 @@ from pyspark.sql import functions as F
 #: Pieces that one task packs; each task leaves a few sequences unfilled.
 GROUP_PIECES = 25_000
 #: Words whose token ids a worker keeps.
-_KEPT_WORDS = 300_000
+_KEPT_WORDS = 400_000
+#: Byte-level vocabularies write the bytes that can't be printed as the characters from 256 on.
+_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 _worker: dict[str, "WordTokens"] = {}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokens(dict):
     """Token ids of words as little-endian 32-bit integers, made when first asked for.
 
-    Fits tokenizers that drop white space and never join across it, so that a
-    text's ids are those of its words.
+    Fits byte-level tokenizers that lower-case, drop white space and keep runs
+    of letters apart from punctuation, so that a text's ids are those of its
+    words.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > _KEPT_WORDS:
+            self.clear()
+        # Most new words are plain letters, which the model takes without further preparation.
+        if word.isalpha() and word.islower():
+            ids = _packed([t.id for t in self._model.tokenize(word.decode())])
+        else:
+            text = word.decode()
+            letters = text.rstrip(".,;:!?|")
+            if letters.isalpha() and letters == letters.lower() and unicodedata.is_normalized("NFC", letters):
+                plain = letters.encode()
+                end = word[len(plain):]
+                ids = _packed([t.id for t in self._model.tokenize(plain.decode("latin-1").translate(
+                    _BYTE_SIGNS))]) + (self[end] if end else b"")
+            else:
+                ids = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
 
     @classmethod
     def of(cls, path: str) -> "WordTokens":
@@ -46,14 +75,7 @@ class WordTokens(dict):
         """The ids of a whole text."""
         data = text.encode()
         # Special tokens are told by their case; all else is lower-cased by the tokenizer.
-        words = (data if b"<|" in data else data.lower()).split()
-        if len(self) > _KEPT_WORDS:
-            self.clear()
-        new = [w for w in {*words} if w not in self]
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(
-                [w.decode() for w in new], add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, (data if b"<|" in data else data.lower()).split()))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0,
@@ -124,7 +146,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length") ->
     Pieces are dealt to groups at random, by all their columns and their place
     in the input, and each group is packed by itself; sequence ids are unique
     but not consecutive. Pieces in a sequence leave no gap. Repeated rows are
-    packed as often as they come. An empty table stays empty.
+    packed as often as they come. An empty table stays empty. All columns
+    travel with their piece, so leave out what isn't needed.
     """
     # The deal must not change if a task runs again, so it is fixed on disk.
     dealt = pieces.withColumn("_deal", F.xxhash64(F.monotonically_increasing_id(), length_col)).checkpoint()

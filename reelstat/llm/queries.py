@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import mixing, near_copies, packing, pseudonyms, quality
+from reelstat.llm import archive, mixing, near_copies, neighbours, packing, pseudonyms, quality
+from reelstat.session import work_dir
 
 #: Texts that score at least this much count as good.
 GOOD_SCORE = 0.3
@@ -67,3 +68,20 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = mixing.mix(_documents(spark, root))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages archived as WARC records with each payload stored once, as the archive gives them back."""
+    path = work_dir(spark, "archive")
+    archive.write_archive(archive.page_records(spark.read.parquet(f"{root}/pages.parquet")), path)
+    records = archive.read_archive(spark, path)
+    field = lambda name: archive.header_field(F.col("header"), name)
+    return records.select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), field("WARC-Type").alias("record_type"),
+        F.regexp_extract(field("WARC-Refers-To"), r"(-?\d+)>$", 1).cast("long").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text is worked on in slices of about this many bytes.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
