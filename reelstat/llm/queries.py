@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import archive, mixing, near_copies, neighbours, packing, pseudonyms, quality
+from reelstat.llm import archive, language_model, mixing, near_copies, neighbours, packing, pseudonyms, quality
 from reelstat.session import work_dir
 
 #: Texts that score at least this much count as good.
@@ -85,3 +85,10 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
     return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of all documents by a language model learnt from nine tenths of them."""
+    scores = language_model.score_texts(_documents(spark, root), fold_of("doc_id", 10) != 0)
+    return scores.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
