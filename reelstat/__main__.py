@@ -19,17 +19,16 @@ from reelstat.pipelines.jobs import JOBS, run_job
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reelstat", description=__doc__.splitlines()[0])
     parser.add_argument("job", help=f"one of {sorted(JOBS)} (case ignored)")
-    parser.add_argument("--tables-root", required=True,
-                        help="folder with one Parquet dataset per table")
+    parser.add_argument("--tables-root", help="folder with one Parquet dataset per table")
+    for name in ("movies", "ratings", "users", "names"):
+        parser.add_argument(f"--{name}-path", help=f"text files of {name}, instead of tables")
     parser.add_argument("--output-root", required=True, help="where datasets are published")
-    parser.add_argument("--delimiter", default=",", help="separator of the name files")
-    parser.add_argument("--header", default="true", help="name files have a header line")
+    parser.add_argument("--delimiter", help="separator in text files")
+    parser.add_argument("--header", type=parse_bool, help="whether text files have a header line")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"reelstat-{args.job.strip().lower()}").getOrCreate()
-    result = run_job(spark, args.job, {
-        "tables_root": args.tables_root, "output_root": args.output_root,
-        "delimiter": args.delimiter, "header": parse_bool(args.header)})
+    result = run_job(spark, args.job, {k: v for k, v in vars(args).items() if k != "job"})
     for row in result.collect():
         print(", ".join(f"{k}={v}" for k, v in row.asDict().items()))
     return 0

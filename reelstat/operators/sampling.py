@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +17,16 @@ def _uniform(seed: int, *identity: Column) -> Column:
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    On a file scan every row is identified by its file and its position in
-    the file (Spark's ``_metadata`` columns); the draw is a hash of the seed
-    and that identity. The sample therefore depends only on the data and the
-    seed - not on how files are split into tasks or how many executors run
-    them - and a re-run task draws exactly the same rows. Identical rows at
-    different positions are drawn independently. Frames that do not come
-    straight from files fall back to Spark's per-partition seeded sampler.
+    ``df`` must come straight from files. A row is identified by its values,
+    its file's name and its position in the file; the draw is a hash of the
+    seed and that identity. The sample therefore depends only on the data and
+    the seed - not on the folder, on how files are split into tasks or on how
+    many executors run them - and a re-run task draws exactly the same rows.
+    Identical rows at different positions are drawn independently. Other
+    frames have no positions to rely on and raise Spark's analysis error.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    try:
-        draw = _uniform(seed, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-        return df.where(draw < F.lit(fraction))
-    except AnalysisException:
-        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = _uniform(seed, F.col("_metadata.file_name"), F.col("_metadata.row_index"),
+                    *[F.col(f"`{name}`") for name in df.columns])
+    return df.where(draw < F.lit(fraction))

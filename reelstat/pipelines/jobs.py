@@ -33,6 +33,9 @@ from reelstat.sources.landing import (
     name_data_lines, parse_movie_lines, parse_name_csv_lines, parse_rating_lines,
     parse_user_lines,
 )
+from reelstat.sources.files import (
+    MOVIES_TEXT_SCHEMA, RATINGS_TEXT_SCHEMA, USERS_TEXT_SCHEMA, load_baby_names, read_csv_schema,
+)
 from reelstat.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -83,7 +86,8 @@ def _written_datasets(spark: SparkSession, root: str, schemas: dict) -> DataFram
 def publish_ratings_datasets(spark: SparkSession, movies: DataFrame, ratings: DataFrame,
                              users: DataFrame, output_root: str,
                              progress: Progress | None = None,
-                             from_copies: bool = False) -> DataFrame:
+                             from_copies: bool = False,
+                             one_by_one: bool = False) -> DataFrame:
     """Count and check the inputs, publish the seven datasets and return one
     row per dataset with the rows read back.
 
@@ -91,6 +95,8 @@ def publish_ratings_datasets(spark: SparkSession, movies: DataFrame, ratings: Da
     published Parquet copies of the inputs (worth it when the inputs are
     text, which is then parsed once); otherwise they are computed from the
     inputs directly and all seven writes are submitted together.
+    ``one_by_one`` writes the datasets in order instead, so that a failure
+    leaves all later ones unwritten.
     """
     _report_inputs(movies, ratings, users)
 
@@ -108,17 +114,18 @@ def publish_ratings_datasets(spark: SparkSession, movies: DataFrame, ratings: Da
     copies = [(movies, "ori_movies", "csv"), (movies, "ori_movies", "parquet"),
               (movies, "ori_movies", "orc"), (ratings, "ori_ratings", "parquet"),
               (users, "ori_users", "parquet")]
+    write = _run_in_order if one_by_one else _run_together
     # Independent writes are submitted together, so small writes share the
     # cluster with large ones instead of queueing behind them.
     if from_copies:
-        _run_together(copies, publish)
+        write(copies, publish)
 
         def published(name: str) -> DataFrame:
             return spark.read.parquet(dataset_path(output_root, name, "parquet"))
 
-        _run_together(results(published("ori_movies"), published("ori_ratings")), publish)
+        write(results(published("ori_movies"), published("ori_ratings")), publish)
     else:
-        _run_together(copies + results(movies, ratings), publish)
+        write(copies + results(movies, ratings), publish)
     return _written_datasets(spark, output_root, {"ori_movies": movies.schema})
 
 
@@ -126,12 +133,17 @@ def _run_together(writes, publish) -> None:
     run_together([partial(publish, df, name, fmt) for df, name, fmt in writes])
 
 
+def _run_in_order(writes, publish) -> None:
+    for df, name, fmt in writes:
+        publish(df, name, fmt)
+
+
 def ratings_job(spark: SparkSession, tables_root: str, output_root: str,
-                progress: Progress | None = None) -> DataFrame:
+                progress: Progress | None = None, one_by_one: bool = False) -> DataFrame:
     """The ratings job over the typed tables of ``tables_root``."""
     t = Tables(spark, tables_root)
     return publish_ratings_datasets(spark, t.movies, t.ratings, t.users, output_root,
-                                    progress)
+                                    progress, one_by_one=one_by_one)
 
 
 def text_ratings_job(spark: SparkSession, lines: DataFrame, output_root: str,
@@ -158,14 +170,32 @@ def name_line_count(lines: DataFrame) -> DataFrame:
     return name_data_lines(lines).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def file_ratings_job(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """The ratings job over the three delimited text files that the configuration names."""
+    options = {"sep": config.delimiter or "::", "header": config.header or False}
+    movies, ratings, users = (read_csv_schema(spark, path, schema, quote="", **options) for path, schema in (
+        (config.movies_path, MOVIES_TEXT_SCHEMA), (config.ratings_path, RATINGS_TEXT_SCHEMA),
+        (config.users_path, USERS_TEXT_SCHEMA)))
+    return publish_ratings_datasets(spark, movies, ratings, users, config.output_root, from_copies=True)
+
+
 def _run_ratings(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return (ratings_job(spark, config.tables_root, config.output_root)
-            .select(F.lit("ratings").alias("job"), "dataset", "format", "row_count"))
+    paths = [config.movies_path, config.ratings_path, config.users_path]
+    if any(paths) != all(paths):
+        raise ValueError("the ratings job needs all of movies_path, ratings_path and users_path, or none")
+    result = (file_ratings_job(spark, config) if all(paths)
+              else ratings_job(spark, config.needs("tables_root"), config.output_root))
+    return (result.select(F.lit("ratings").alias("job"), "dataset", "format", "row_count"))
 
 
 def _run_names(spark: SparkSession, config: JobConfig) -> DataFrame:
-    lines = Tables(spark, config.tables_root).landing_lines
-    return names_job(spark, lines, config.delimiter, config.header).select(
+    sep, header = config.delimiter or ",", config.header is not False
+    if config.names_path:
+        names = load_baby_names(spark, config.names_path, sep, header)
+        counted = names.agg(F.count(F.lit(1)).alias("row_count"))
+    else:
+        counted = names_job(spark, Tables(spark, config.needs("tables_root")).landing_lines, sep, header)
+    return counted.select(
         F.lit("names").alias("job"), F.lit("names").alias("dataset"),
         F.lit(None).cast("string").alias("format"), "row_count")
 

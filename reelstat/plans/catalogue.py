@@ -46,18 +46,22 @@ def movie_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
             .orderBy(F.col("movie_id").asc_nulls_last()))
 
 
-# The statistics in Spark SQL, over frames bound as ``movies`` and ``ratings``.
-MOVIE_RATING_STATS_SPARK_SQL = """
-WITH movie_stats AS (
-    SELECT movie_id, MIN(rating) AS min_rating, MAX(rating) AS max_rating,
-           AVG(rating) AS avg_rating
-    FROM {ratings}
-    WHERE movie_id IS NOT NULL AND rating IS NOT NULL
-    GROUP BY movie_id
-)
-SELECT m.movie_id, m.title, m.genres, s.min_rating, s.max_rating, s.avg_rating
-FROM {movies} m LEFT JOIN movie_stats s ON m.movie_id = s.movie_id
-ORDER BY m.movie_id NULLS LAST
+# Range and mean of a value per key, over any frame; rows without key or value don't count.
+VALUE_RANGE_SQL = """
+FROM {frame}
+|> WHERE IDENTIFIER(:key) IS NOT NULL AND IDENTIFIER(:value) IS NOT NULL
+|> AGGREGATE min(IDENTIFIER(:value)) AS low, max(IDENTIFIER(:value)) AS high,
+             mean(IDENTIFIER(:value)) AS middle
+   GROUP BY IDENTIFIER(:key) AS key
+"""
+
+# The k rows of each group with the highest values, numbered; ties go to the lower tie-breaker.
+HIGHEST_PER_GROUP_SQL = """
+FROM {frame}
+|> EXTEND row_number() OVER (
+       PARTITION BY IDENTIFIER(:group)
+       ORDER BY IDENTIFIER(:value) DESC NULLS LAST, IDENTIFIER(:tie) NULLS LAST) AS place
+|> WHERE place <= :k
 """
 
 
@@ -65,7 +69,13 @@ def movie_rating_stats_sql(spark: SparkSession, movies: DataFrame,
                            ratings: DataFrame) -> DataFrame:
     """The same statistics through Spark SQL. Frames are passed as arguments,
     so no session view is created or replaced."""
-    return spark.sql(MOVIE_RATING_STATS_SPARK_SQL, movies=movies, ratings=ratings)
+    ranges = spark.sql(VALUE_RANGE_SQL, args={"key": "movie_id", "value": "rating"}, frame=ratings)
+    return spark.sql("""
+        FROM {movies} AS listing
+        |> LEFT JOIN {ranges} AS found ON found.key = listing.movie_id
+        |> SELECT movie_id, title, genres, low AS min_rating, high AS max_rating,
+                  middle AS avg_rating
+        |> ORDER BY movie_id NULLS LAST""", movies=movies, ranges=ranges)
 
 
 def movie_stats_preview(movies: DataFrame, ratings: DataFrame, n: int = 5) -> DataFrame:
@@ -95,26 +105,17 @@ def user_top_movies(movies: DataFrame, ratings: DataFrame, k: int = 3) -> DataFr
             .orderBy(F.col("user_id").asc_nulls_last(), "rating_number"))
 
 
-# Each user's top 3 in Spark SQL, over frames bound as ``movies`` and ``ratings``.
-USER_TOP_MOVIES_SPARK_SQL = """
-WITH ranked AS (
-    SELECT user_id, movie_id, rating,
-           ROW_NUMBER() OVER (PARTITION BY user_id
-                              ORDER BY rating DESC NULLS LAST, movie_id ASC NULLS LAST)
-               AS rating_number
-    FROM {ratings}
-)
-SELECT t.user_id, m.movie_id, m.title, t.rating, t.rating_number
-FROM {movies} m JOIN ranked t ON m.movie_id = t.movie_id
-WHERE t.rating_number <= 3
-ORDER BY t.user_id NULLS LAST, t.rating_number
-"""
-
-
-def user_top_movies_sql(spark: SparkSession, movies: DataFrame,
-                        ratings: DataFrame) -> DataFrame:
-    """Each user's top 3 through Spark SQL; no session view is touched."""
-    return spark.sql(USER_TOP_MOVIES_SPARK_SQL, movies=movies, ratings=ratings)
+def user_top_movies_sql(spark: SparkSession, movies: DataFrame, ratings: DataFrame,
+                        k: int = 3) -> DataFrame:
+    """Each user's top ``k`` through Spark SQL, cut to ``k`` before titles are
+    looked up; no session view is touched."""
+    best = spark.sql(HIGHEST_PER_GROUP_SQL, frame=ratings, args={
+        "group": "user_id", "value": "rating", "tie": "movie_id", "k": k})
+    return spark.sql("""
+        FROM {best}
+        |> JOIN {movies} USING (movie_id)
+        |> SELECT user_id, movie_id, title, rating, place AS rating_number
+        |> ORDER BY user_id NULLS LAST, rating_number""", best=best, movies=movies)
 
 
 def movies_never_rated(movies: DataFrame, ratings: DataFrame) -> DataFrame:

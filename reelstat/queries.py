@@ -395,7 +395,7 @@ def names_job(spark: SparkSession, root: str) -> DataFrame:
 def run_job_by_name(spark: SparkSession, root: str) -> DataFrame:
     """The ratings and names jobs run by name; their result rows."""
     config = {"tables_root": root, "output_root": _work(spark, "run_job_by_name"),
-              "delimiter": ",", "header": "True"}
+              "header": "True"}
     return jobs.run_job(spark, " Ratings ", config).unionByName(
         jobs.run_job(spark, "NAMES", config))
 
@@ -416,7 +416,7 @@ def ratings_job_rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
             raise JobInterrupted(f"stopped after {written}")
 
     try:
-        jobs.ratings_job(spark, root, out, progress=stop_after_three)
+        jobs.ratings_job(spark, root, out, progress=stop_after_three, one_by_one=True)
     except JobInterrupted:
         pass
     return jobs.ratings_job(spark, root, out)

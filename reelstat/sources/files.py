@@ -16,8 +16,11 @@ def read_csv_schema(spark: SparkSession, path: str, schema: StructType | str,
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
                    sep: str = "::", **options) -> DataFrame:
-    """Headerless text with a (possibly multi-character) delimiter, by position."""
-    return read_csv_schema(spark, path, schema, header=False, sep=sep, **options)
+    """Headerless text with a (possibly multi-character) delimiter, by position.
+
+    Quotes are ordinary characters unless the option ``quote`` names one.
+    """
+    return read_csv_schema(spark, path, schema, header=False, sep=sep, **{"quote": "", **options})
 
 
 def read_csv_inferred(spark: SparkSession, path: str, header: bool = False,
@@ -73,4 +76,4 @@ def load_baby_names(spark: SparkSession, path: str, sep: str = ",",
     """
     return read_csv_schema(spark, path, NAMES_TEXT_SCHEMA, header=header, sep=sep,
                            ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True,
-                           **options)
+                           **{"quote": "", **options})

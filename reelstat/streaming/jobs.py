@@ -146,21 +146,22 @@ def hourly_counts_stream(ratings: DataFrame, sink_path: str, checkpoint: str,
                          final_only: bool = False) -> StreamingQuery:
     """Rating rows and mean score per UTC hour of event time.
 
-    Rows arriving more than two hours after their event time are dropped.
-    The watermark trails the latest event time by the same two hours, so an
-    hour's state is dropped once no on-time row can reach it any more.
+    Rows arriving more than two hours after their event time are dropped,
+    and no others: whether a row is late is told by its own two times, not by
+    the order in which files are read. State is one small row per hour.
 
     By default each micro-batch emits the hours it changed to a versioned
     sink (read it with :func:`latest_versions`), so every hour is visible as
     soon as it has rows, including the last hours of a finite stream. With
     ``final_only`` the stream runs in append mode into a Parquet table: each
-    hour is written exactly once, when the watermark passes its end, and the
-    hours the watermark has not yet passed stay in state until later data
-    moves it.
+    hour is written exactly once, when a watermark of two hours passes its
+    end. That fits live streams that arrive nearly in event order; rows read
+    after their hour was written are lost, so don't replay old files with it.
     """
     events = (on_time_ratings(ratings)
-              .withColumn("event_time", F.timestamp_seconds(F.col("rated_at")))
-              .withWatermark("event_time", "2 hours"))
+              .withColumn("event_time", F.timestamp_seconds(F.col("rated_at"))))
+    if final_only:
+        events = events.withWatermark("event_time", "2 hours")
     hourly = (events.groupBy(F.window("event_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("rating_rows"), F.avg("rating").alias("avg_rating"))
               .select(F.unix_seconds(F.col("window.start")).alias("window_start"),

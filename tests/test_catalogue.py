@@ -113,3 +113,20 @@ def test_movie_with_only_a_null_rating_keeps_null_statistics(spark):
     top = [(r.movie_id, r.rating_number) for r in
            catalogue.user_top_movies(movies, ratings, 3).collect()]
     assert top == [(2, 1), (1, 2)]
+
+
+def test_top_movies_on_hand_made_rows(spark):
+    movies = spark.createDataFrame([(1, "A"), (2, "B"), (2, "B again"), (3, "C"), (5, "E")],
+                                   "movie_id BIGINT, title STRING")
+    ratings = spark.createDataFrame(
+        [(1, 3, 5), (1, 2, 5), (1, 4, 5), (1, 1, 4), (1, 5, None), (2, 1, 1), (None, 1, 2)],
+        "user_id BIGINT, movie_id BIGINT, rating INT")
+    # User 1's third place is a movie that the catalogue lacks; movie 2 is listed twice.
+    want = {(1, 2, "B", 5, 1), (1, 2, "B again", 5, 1), (1, 3, "C", 5, 2), (2, 1, "A", 1, 1),
+            (None, 1, "A", 2, 1)}
+    for got in (catalogue.user_top_movies(movies, ratings, 3),
+                catalogue.user_top_movies_sql(spark, movies, ratings)):
+        assert set(map(tuple, got.collect())) == want
+        assert got.count() == 5
+    more = want | {(1, 1, "A", 4, 4), (1, 5, "E", None, 5)}
+    assert set(map(tuple, catalogue.user_top_movies_sql(spark, movies, ratings, 10).collect())) == more

@@ -2,10 +2,13 @@
 sampling is repeatable; graph and similarity match direct computations."""
 
 import math
+import os
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelstat import queries
@@ -66,7 +69,7 @@ def test_sample_is_repeatable_and_near_one_percent(spark, root):
     ratings = spark.read.parquet(f"{root}/ratings.parquet")
     a = activity.rating_sample_per_movie(ratings, 0.01, 7)
     b = activity.rating_sample_per_movie(ratings, 0.01, 7)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
     n = ratings.where("movie_id IS NOT NULL").count()
     assert abs(a.count() - 0.01 * n) <= 6 * math.sqrt(0.0099 * n)
     assert a.exceptAll(ratings).count() == 0
@@ -87,8 +90,18 @@ def test_sample_does_not_depend_on_task_splits(spark, root, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     frame = spark.createDataFrame(whole.limit(1000).collect(), whole.schema)
-    assert activity.rating_sample_per_movie(frame, 1.0, 7).count() == \
-        frame.where("movie_id IS NOT NULL").count()
+    with pytest.raises(AnalysisException):  # rows without a place in a file
+        activity.rating_sample_per_movie(frame, 1.0, 7)
+
+
+def test_sample_is_the_same_in_another_folder(spark, root, scratch):
+    samples = []
+    for folder in ("a", "b"):
+        os.makedirs(f"{scratch}/{folder}")
+        shutil.copy(f"{root}/ratings.parquet", f"{scratch}/{folder}/ratings.parquet")
+        rows = activity.rating_sample_per_movie(spark.read.parquet(f"{scratch}/{folder}"), 0.01, 7).collect()
+        samples.append(sorted(map(repr, rows)))
+    assert samples[0] == samples[1]
 
 
 def test_pagerank_matches_direct_solution(spark):

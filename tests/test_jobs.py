@@ -56,11 +56,34 @@ def test_rerun_after_stop_equals_clean_run(spark, root, scratch):
             raise Stop()
 
     with pytest.raises(Stop):
-        jobs.ratings_job(spark, root, scratch, progress=stop)
+        jobs.ratings_job(spark, root, scratch, progress=stop, one_by_one=True)
+    written = [os.path.exists(os.path.join(scratch, f"df_{fmt}", name, "_SUCCESS"))
+               for name, fmt in jobs.RATINGS_JOB_OUTPUTS]
+    assert written == [True] * 4 + [False] * 3
     rerun = sorted(map(tuple, jobs.ratings_job(spark, root, scratch).collect()))
     clean_out = os.path.join(scratch, "clean")
     clean = sorted(map(tuple, jobs.ratings_job(spark, root, clean_out).collect()))
     assert rerun == clean
+    assert _contents(spark, scratch) == _contents(spark, clean_out)
+
+
+def test_jobs_run_from_text_files(spark, scratch):
+    # Made-up lines for this test.
+    files = {"movies": ['1::"A" (1999)::Drama', "2::B::Crime|Drama"], "users": ["7::F::30::1::01234"],
+             "ratings": ["7::1::5::100", "7::2::3::101", "8::1::2::102"],
+             "names": ["ID, Name, Country, Timestamp", "1, Ana, Peru, 5", '2, "Bo, Chad, 6 ']}
+    config = {"output_root": f"{scratch}/out"}
+    for name, lines in files.items():
+        config[f"{name}_path"] = f"{scratch}/{name}.txt"
+        with open(config[f"{name}_path"], "w") as out:
+            out.write("\n".join(lines))
+    got = {r.dataset: r.row_count for r in jobs.run_job(spark, "ratings", config).collect()}
+    assert got == {"ori_movies": 2, "ori_ratings": 3, "ori_users": 1, "movies_stats": 2, "user_top_movies": 3}
+    stats = spark.read.parquet(f"{scratch}/out/df_parquet/movies_stats").collect()
+    assert sorted(map(tuple, stats)) == [(1, '"A" (1999)', "Drama", 2, 5, 3.5), (2, "B", "Crime|Drama", 3, 3, 3.0)]
+    assert jobs.run_job(spark, "names", config).first().row_count == 2
+    with pytest.raises(ValueError):
+        jobs.run_job(spark, "ratings", {"output_root": scratch, "movies_path": "x"})
 
 
 def test_run_job_by_name(spark, root, scratch):

@@ -75,6 +75,19 @@ def test_hourly_counts_drop_late_rows(spark, scratch):
     assert got == {t0: (4, 10 / 3), t0 + 3600: (1, 4.0)}
 
 
+def test_hourly_counts_do_not_depend_on_file_order(spark, scratch):
+    h = 1_700_000_000 - 1_700_000_000 % 3600
+    for name, hours in (("forward", range(8)), ("backward", range(7, -1, -1))):
+        landing = os.path.join(scratch, name)
+        for i in hours:
+            _with_ts(spark, [(i, 1, i % 5 + 1, h + 3600 * i, h + 3600 * i + 9)]).coalesce(1).write.parquet(
+                os.path.join(landing, str(i)))
+        sink = os.path.join(scratch, f"{name}-out")
+        hourly_counts_stream(_stream(spark, landing, RATINGS), sink, f"{sink}-ckpt")
+        got = latest_versions(spark, sink, ["window_start"], HOURLY_SCHEMA).collect()
+        assert sorted(map(tuple, got)) == [(h + 3600 * i, 1, i % 5 + 1.0) for i in range(8)]
+
+
 def test_lateness_is_exact_to_the_microsecond(spark):
     from reelstat.functions.calendar import arrived_later_than
     df = spark.createDataFrame(
