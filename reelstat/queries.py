@@ -25,7 +25,7 @@ from reelstat.sources.files import read_parquet
 from reelstat.sources.tables import Tables
 from reelstat.streaming.jobs import (
     HOURLY_SCHEMA, MOVIE_STATS_SCHEMA, hourly_counts_stream, ingest_rating_lines,
-    latest_versions, movie_stats_stream,
+    latest_versions, movie_stats_stream, publish_hours,
 )
 from reelstat.streaming.sources import stream_table
 
@@ -482,7 +482,8 @@ def streaming_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         hourly_counts_stream(stream_table(spark, root, "ratings"), f"{out}/hourly",
                              f"{out}/checkpoint")
-    return latest_versions(spark, f"{out}/hourly", ["window_start"], HOURLY_SCHEMA)
+    publish_hours(spark, f"{out}/hourly", f"{out}/published")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{out}/published")
 
 
 # Similarity and graph ---------------------------------------------------------
@@ -514,8 +515,9 @@ def rating_model_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top10_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Ten unrated movies per rater from an ALS model of all ratings."""
-    return models.top_recommendations(_t(spark, root).ratings, 10)
+    """Ten unrated catalogue movies per rater from an ALS model of all ratings."""
+    t = _t(spark, root)
+    return models.top_recommendations(t.ratings, t.movies, 10)
 
 
 def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:

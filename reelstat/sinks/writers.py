@@ -8,7 +8,7 @@ can simply be run again with ``overwrite``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Output formats the router accepts, and the folder prefix of each.
@@ -27,7 +27,8 @@ SAVE_MODES = {
 # quotes are doubled (RFC 4180) rather than backslash-escaped, an empty
 # string is written as "" and a null as the conventional \N marker (Spark's
 # reader cannot tell a quoted empty field from an unquoted one, so null needs
-# a marker of its own).
+# a marker of its own; a text that looks like the marker gets one more
+# backslash). Rows end in a line feed, and quoted texts may hold line breaks.
 NULL_MARKER = "\\N"
 LOSSLESS_CSV = {
     "ignoreLeadingWhiteSpace": False,
@@ -37,6 +38,7 @@ LOSSLESS_CSV = {
     "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 LOSSLESS_CSV_READ = {
     "ignoreLeadingWhiteSpace": False,
@@ -46,9 +48,24 @@ LOSSLESS_CSV_READ = {
     "nullValue": NULL_MARKER,
     "emptyValue": "",
     "encoding": "UTF-8",
+    "lineSep": "\n",
+    "multiLine": True,
 }
 
 
+def _map_texts(df: DataFrame, change) -> DataFrame:
+    names = [f.name for f in df.schema if f.dataType.typeName() == "string"]
+    return df.withColumns({name: change(F.col(f"`{name}`")) for name in names}) if names else df
+
+
+def _escape_marker(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unescape_marker(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\{2,}N\z"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def normalize_mode(mode: str) -> str:
     key = mode.strip().lower()
     if key not in SAVE_MODES:
@@ -76,7 +93,7 @@ def write_csv_single(df: DataFrame, path: str, header: bool = False,
     """
     opts = dict(LOSSLESS_CSV)
     opts.update(options)
-    (df.repartition(1).write.mode(normalize_mode(mode))
+    (_map_texts(df, _escape_marker).repartition(1).write.mode(normalize_mode(mode))
        .options(header=header, **opts).csv(path))
 
 
@@ -136,7 +153,7 @@ def read_by_format(spark, path: str, fmt: str, schema=None) -> DataFrame:
 def read_csv_lossless(spark, path: str, schema=None, header: bool = False) -> DataFrame:
     """Read CSV written by :func:`write_csv_single` with the same conventions."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.options(header=header, **LOSSLESS_CSV_READ).csv(path)
+    return _map_texts(reader.options(header=header, **LOSSLESS_CSV_READ).csv(path), _unescape_marker)
 
 
 def count_rows(df: DataFrame) -> int:

@@ -152,7 +152,8 @@ def hourly_counts_stream(ratings: DataFrame, sink_path: str, checkpoint: str,
 
     By default each micro-batch emits the hours it changed to a versioned
     sink (read it with :func:`latest_versions`), so every hour is visible as
-    soon as it has rows, including the last hours of a finite stream. With
+    soon as it has rows, including the last hours of a finite stream;
+    :func:`publish_hours` hands each hour on once. With
     ``final_only`` the stream runs in append mode into a Parquet table: each
     hour is written exactly once, when a watermark of two hours passes its
     end. That fits live streams that arrive nearly in event order; rows read
@@ -174,3 +175,23 @@ def hourly_counts_stream(ratings: DataFrame, sink_path: str, checkpoint: str,
                   .option("checkpointLocation", checkpoint)
                   .foreachBatch(_versioned_writer(sink_path)))
     return _finish(_start(writer, available_now), available_now)
+
+
+def publish_hours(spark: SparkSession, sink_path: str, table: str,
+                  ended_before: int | None = None) -> None:
+    """Append the final hours of :func:`hourly_counts_stream` to ``table``, each once.
+
+    An hour counts as final when it ended by ``ended_before`` (epoch seconds);
+    leave that out after the last run of a finite stream, when all hours are.
+    Hours that the table already has are never written again.
+    """
+    hours = latest_versions(spark, sink_path, ["window_start"], HOURLY_SCHEMA)
+    if ended_before is not None:
+        hours = hours.where(F.col("window_start") + 3600 <= ended_before)
+    try:
+        published = spark.read.schema(HOURLY_SCHEMA).parquet(table).select("window_start")
+    except AnalysisException:  # nothing published yet
+        published = None
+    if published is not None:
+        hours = hours.join(published, "window_start", "left_anti")
+    hours.write.mode("append").parquet(table)

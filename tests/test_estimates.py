@@ -153,8 +153,28 @@ def test_recommendations_exclude_rated_movies(spark, root):
     recs = queries.top10_recommendations(spark, f"{data_dir()}/sf0.001")
     ratings = spark.read.parquet(f"{data_dir()}/sf0.001/ratings.parquet")
     assert recs.join(ratings, ["user_id", "movie_id"], "left_semi").count() == 0
-    per_user = recs.groupBy("user_id").agg(F.max("rank").alias("k"), F.count("*").alias("n"))
-    assert per_user.where("n > 10 OR k > 10").count() == 0
+    movies = spark.read.parquet(f"{data_dir()}/sf0.001/movies.parquet").select("movie_id").distinct()
+    assert recs.join(movies, "movie_id", "left_anti").count() == 0
+    rated = ratings.join(movies, "movie_id").groupBy("user_id").agg(
+        F.count_distinct("movie_id").alias("rated"))
+    left = (ratings.where("user_id IS NOT NULL").select("user_id").distinct()
+            .join(rated, "user_id", "left").fillna(0)
+            .withColumn("left", F.lit(movies.dropna().count()) - F.col("rated")))
+    given = recs.groupBy("user_id").agg(F.max("rank").alias("k"), F.count_distinct("movie_id").alias("n"))
+    wrong = left.join(given, "user_id", "left").fillna(0).where("n <> least(10, left) OR k <> n")
+    assert wrong.count() == 0
+
+
+def test_every_rater_has_a_cluster(spark, root):
+    ratings = spark.read.parquet(f"{root}/ratings.parquet")
+    clusters = queries.user_taste_clusters(spark, root)
+    assert clusters.count() == ratings.where("user_id IS NOT NULL").select("user_id").distinct().count()
+
+
+def test_unfinished_pagerank_raises(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 5.0)], "src BIGINT, dst BIGINT, w DOUBLE")
+    with pytest.raises(RuntimeError):
+        similarity.weighted_pagerank(edges, tol=1e-15, max_iter=1)
 
 
 def test_taste_clusters_separate_opposite_tastes(spark):

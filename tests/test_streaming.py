@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelstat.streaming.jobs import (
     HOURLY_SCHEMA, MOVIE_STATS_SCHEMA, hourly_counts_stream, ingest_rating_lines,
-    latest_versions, movie_stats_stream,
+    latest_versions, movie_stats_stream, publish_hours,
 )
 from reelstat.sources.tables import TABLE_SCHEMAS
 
@@ -84,7 +84,11 @@ def test_hourly_counts_do_not_depend_on_file_order(spark, scratch):
                 os.path.join(landing, str(i)))
         sink = os.path.join(scratch, f"{name}-out")
         hourly_counts_stream(_stream(spark, landing, RATINGS), sink, f"{sink}-ckpt")
-        got = latest_versions(spark, sink, ["window_start"], HOURLY_SCHEMA).collect()
+        publish_hours(spark, sink, f"{sink}-once", ended_before=h + 3 * 3600)
+        assert spark.read.parquet(f"{sink}-once").count() == 3
+        publish_hours(spark, sink, f"{sink}-once")
+        publish_hours(spark, sink, f"{sink}-once")
+        got = spark.read.parquet(f"{sink}-once").collect()
         assert sorted(map(tuple, got)) == [(h + 3600 * i, 1, i % 5 + 1.0) for i in range(8)]
 
 

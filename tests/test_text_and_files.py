@@ -66,7 +66,8 @@ def test_name_lines_skip_header_and_trim(spark):
 def test_csv_round_trip_is_lossless(spark, scratch):
     rows = [(1, None, "a"), (2, "", "b"), (3, " lead", "trail "), (4, 'a,"b" c', "x\\y"),
             (5, "Ñandú — 東京", None), (None, "Heat, The (1995)", "Crime|Drama"),
-            (5, "Ñandú — 東京", None)]
+            (5, "Ñandú — 東京", None), (6, "two\nlines", "a\r\nb\rc"), (7, "\\N", "\\\\N"),
+            (8, "\n", "\\N\n")]
     df = spark.createDataFrame(rows, "movie_id BIGINT, title STRING, genres STRING")
     path = os.path.join(scratch, "movies")
     back = datasets.csv_round_trip(spark, df, path)
