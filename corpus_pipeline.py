@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of the documents' token ids and their places in training sequences."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file()))
+    """Token pieces with their ids and their places in training sequences."""
+    return packing.pack_with_ids(docs, tokenizer_file(), work_dir(spark, "pieces"))
 
 
 STAGES = [

@@ -162,3 +162,17 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length") ->
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.groupBy("_group").applyInArrow(run, f"{schema}, sequence_id long, offset long")
+
+
+def pack_with_ids(docs: DataFrame, tokenizer: str, path: str, length: int = 2048) -> DataFrame:
+    """The documents' pieces with their token ids, packed into sequences of ``length`` tokens.
+
+    The pieces are written to the new folder ``path``. Only their keys and
+    lengths are packed, so that no task holds the ids of a whole group; the
+    ids are joined to the places afterwards.
+    """
+    token_pieces(docs, tokenizer, length, with_ids=True).withColumn(
+        "_piece", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    pieces = docs.sparkSession.read.parquet(path)
+    places = pack(pieces.select("_piece", "length"), length).drop("length")
+    return pieces.join(places, "_piece").drop("_piece")

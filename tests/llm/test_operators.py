@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
+import corpus_pipeline
 from reelstat.llm import (
     archive, fingerprints, language_model, mixing, near_copies, neighbours, packing, pseudonyms, quality, token_files,
 )
@@ -136,6 +137,22 @@ def test_sequences_hold_every_token_once(docs):
     assert packed.sequence_id.nunique() <= 1.03 * packed.length.sum() / 128 + 2
 
 
+def test_packed_sequences_of_the_corpus_hold_token_ids(spark, docs):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    twice = docs.unionByName(docs)
+    packed = corpus_pipeline.pack_sequences(spark, twice, "").toPandas().sort_values(["sequence_id", "offset"])
+    ends = packed.groupby("sequence_id").length.cumsum()
+    assert (ends - packed.length == packed.offset).all() and ends.max() <= 2048
+    assert [len(ids) for ids in packed.ids] == list(4 * packed.length)
+    got = collections.Counter((r.doc_id, r.start, bytes(r.ids)) for r in packed.itertuples())
+    want = collections.Counter()
+    for doc in docs.collect():
+        ids = np.array(tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [0], "<u4")
+        want.update({(doc.doc_id, i, ids[i:i + 2048].tobytes()): 2 for i in range(0, len(ids), 2048)})
+    assert got == want
+
+
 def test_archive_gives_back_exact_records(spark, scratch):
     pages = spark.createDataFrame([(3, "u3", "é" * 60), (1, "u1", "é" * 60), (2, None, None), (4, "u\r\nx", ""), (5, "u5", "b")],
                                   "page_id long, url string, html string")
