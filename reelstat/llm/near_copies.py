@@ -33,7 +33,7 @@ MISS = 1e-4
 BLOCK_SHINGLES = 1_500_000
 
 _SKETCH = "id long, n_shingles long, high long, low long, left array<long>, right array<long>"
-_LINKS = "hub long, block int, id long, root long"
+_LINKS = "hub long, block int, id long, root long, size long"
 
 
 def _keys_per_side(percent: int) -> int:
@@ -153,20 +153,20 @@ def _link_block(percent: int):
             queue.extend(found)
         return pa.table({"hub": pa.array(np.full(len(ids), key[0].as_py())),
                          "block": pa.array(np.full(len(ids), key[1].as_py(), np.int32)),
-                         "id": ids, "root": ids[root]})
+                         "id": ids, "root": ids[root], "size": sets.sizes.astype(np.int64)})
 
     return run
 
 
 def _link_visitors(percent: int):
-    """Link sets of other blocks to each component of this block that holds a near one."""
+    """Link a group of sets of other blocks to each component of this block that holds a near one."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         ids, roots = table.column("id").to_numpy(), table.column("root").to_numpy()
         visitor = table.column("visitor").to_numpy()
         home = np.flatnonzero(~visitor)
         found_a, found_b = [ids[:0]], [ids[:0]]
-        if len(home):
+        if len(home) and visitor.any():
             sets = _Sets(*_flat(table.column("shingles")))
             codes = sets.members(home)
             for one in np.flatnonzero(visitor):
@@ -204,14 +204,20 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, percent: int) -> D
         _link_block(percent), _LINKS).checkpoint()
     within = labelled.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b"))
 
-    # Of a gathering in several blocks, what its hub doesn't reach visits the other blocks.
+    # Of a gathering in several blocks, what its hub doesn't reach visits the other blocks,
+    # in groups of bounded size, too: a comparison holds one block and one group.
     several = labelled.join(blocks.where("blocks > 1"), "hub").where("id <> hub")
-    visitors = several.where("root <> hub").select(
+    apart = several.where("root <> hub")
+    groups = apart.groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("groups"))
+    visitors = apart.join(groups, "hub").select(
         "hub", "id", "root", F.lit(True).alias("visitor"),
         F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1),
-                           lambda b: b != F.col("block"))).alias("block"))
-    homes = several.select("hub", "id", "root", F.lit(False).alias("visitor"), "block")
-    across = visitors.unionByName(homes).join(sets, "id").groupBy("hub", "block").applyInArrow(
+                           lambda b: b != F.col("block"))).alias("block"),
+        F.pmod(F.xxhash64("id"), "groups").cast("int").alias("group"))
+    homes = several.join(groups, "hub").select(
+        "hub", "id", "root", F.lit(False).alias("visitor"), "block",
+        F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
+    across = visitors.unionByName(homes).join(sets, "id").groupBy("hub", "block", "group").applyInArrow(
         _link_visitors(percent), "a long, b long")
     return within.unionByName(across)
 

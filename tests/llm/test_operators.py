@@ -69,6 +69,27 @@ def test_near_copies_equal_all_pairs(docs, monkeypatch, block):
     assert got == _components(docs.select("doc_id", "text").collect(), 3, 85)
 
 
+def test_near_copy_comparisons_stay_small(spark, monkeypatch):
+    pick = random.Random(7)
+    page = [f"w{i}" for i in range(120)]
+    texts = [" ".join(w if pick.random() > 0.07 else f"x{pick.random()}" for w in page) for _ in range(120)]
+    link = near_copies._link_visitors
+
+    def bounded(percent):
+        run = link(percent)
+
+        def checked(key, table):
+            assert sum(map(len, table.column("shingles").to_pylist())) < 2 * 2000 * 1.8
+            return run(key, table)
+        return checked
+
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(near_copies, "_link_visitors", bounded)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r[0]: tuple(r[1:]) for r in near_copies.near_copy_groups(rows, words=3, percent=85).collect()}
+    assert got == _components(enumerate(texts), 3, 85)
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = spark.createDataFrame([(None, "a b c"), (2, "a b c"), (2, "a b c"), (1, "A B C")], "doc_id long, text string")
     got = sorted(map(repr, map(tuple, near_copies.near_copy_groups(rows).collect())))
