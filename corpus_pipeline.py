@@ -27,9 +27,15 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents but those that are near copies of one with a smaller id."""
-    copies = near_copies.near_copy_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: a row with its smallest id, any id before null."""
+    path = work_dir(spark, "documents")
+    # Ids may be null or repeat, so each row gets a key, which is fixed on disk.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = near_copies.near_copy_groups(keyed, "_row").select("_row", "component_id")
+    kept = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
