@@ -23,6 +23,7 @@ SHAPES = {
     "date": r"(?<![\d\-/.])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d]|[\-/.]\d)",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ \-]\d{4}){3}|\d{4}[ \-]\d{6}[ \-]\d{5})(?!\d)",
     "phone": r"(?<![\d])(?:\+1[ .\-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .\-])[2-9]\d{2}[ .\-]\d{4}(?!\d)",
+    "abroad": r"(?<![\d+])\+[1-9](?:[ .\-/]?\(?\d\)?){7,14}(?!\d|[.\-/:]\d)",
     "social": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
 }
 PATTERN = "|".join(SHAPES.values())
@@ -34,6 +35,10 @@ _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _FIRST_DAY, _LAST_DAY = "1900-01-01", "2099-12-31"
 #: The days between them, as the product of two numbers.
 _DAYS = (17, 4297)
+#: As many as there are days between them after the 12th of a month, and one more.
+_LATE_DAYS = (150, 295)
+#: What stays of a number abroad: country code, trunk zero and the digit after it.
+_ABROAD = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})0?\d"
 
 
 def _number(key: Column, *parts: Column | str) -> Column:
@@ -119,6 +124,15 @@ def _phone(value: Column, key: Column) -> Column:
     return _refill(value, new)
 
 
+def _abroad(value: Column, key: Column) -> Column:
+    """Keep the country code and the first digit after it; permute the others."""
+    digits = _digits(value)
+    head = F.regexp_extract(digits, _ABROAD, 0)
+    rest = permute_text(F.substr(digits, F.length(head) + 1, F.length(digits)), F.concat(key, F.lit("abroad")))
+    return F.when(digits.rlike(r"^1[2-9]\d{2}[2-9]\d{6}$"), _phone(value, key)).otherwise(
+        _refill(value, F.concat(head, rest)))
+
+
 def _social(value: Column, key: Column) -> Column:
     return _refill(value, permute_text(_digits(value), F.concat(key, F.lit("social"))))
 
@@ -132,8 +146,28 @@ def _address(value: Column, key: Column) -> Column:
     return F.when(F.forall(parts, lambda p: p <= 255), text)
 
 
+def _late_date(day: Column, key: Column) -> Column:
+    """Permute the days after the 12th of their month among themselves."""
+    first = F.lit(_FIRST_DAY).cast("date")
+    start = lambda month: F.datediff(F.add_months(first, month), first).cast("long") - month * 12
+    month = ((F.year(day) - int(_FIRST_DAY[:4])) * 12 + F.month(day) - 1).cast("int")
+    permuted = lambda number: permute_number(number, _LATE_DAYS, F.concat(key, F.lit("late date")))
+    # The one number too many is passed over by another turn.
+    last = F.lit(_LATE_DAYS[0] * _LATE_DAYS[1] - 1).cast("long")
+    once = permuted(start(month) + F.dayofmonth(day) - 13)
+    # Months have 18.4 such days on average, so that the month sought is next to the guess at most.
+    return F.transform(F.array(F.when(once == last, permuted(last)).otherwise(once)), lambda new: F.element_at(F.transform(
+        F.filter(F.sequence((F.floor(new / 18.437) + 1).cast("int"), F.greatest(
+            F.lit(0), F.floor(new / 18.437) - 1).cast("int"), F.lit(-1)), lambda m: start(m) <= new),
+        lambda m: F.date_add(F.add_months(first, m), (new - start(m) + 12).cast("int"))), 1))[0]
+
+
 def _date(value: Column, key: Column) -> Column:
-    """Permute the days of two centuries; day or month first is told by the separator."""
+    """Permute the days of two centuries; day or month first is told by the separator.
+
+    With slashes the month is first, unless only the day can be: such dates
+    are permuted among themselves, so that no two dates get one pseudonym.
+    """
     first = F.lit(_FIRST_DAY).cast("date")
     result = F.lit(None).cast("string")
     for separator, form in (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy")):
@@ -142,7 +176,9 @@ def _date(value: Column, key: Column) -> Column:
         new = F.date_format(F.date_add(first, permute_number(number, _DAYS, F.concat(key, F.lit("date"))).cast("int")), form)
         known = F.contains(value, F.lit(separator)) & day.between(first, F.lit(_LAST_DAY).cast("date"))
         result = F.when(known, new).otherwise(result)
-    return result
+    late = F.try_to_timestamp(value, F.lit("dd/MM/yyyy")).cast("date")
+    return F.when(result.isNull() & (F.dayofmonth(late) > 12) & late.between(
+        first, F.lit(_LAST_DAY).cast("date")), F.date_format(_late_date(late, key), "dd/MM/yyyy")).otherwise(result)
 
 
 def _email(value: Column, key: Column) -> Column:
@@ -156,7 +192,8 @@ def pseudonym(value: Column, key: Column) -> Column:
     whole = lambda kind: value.rlike(f"^(?:{SHAPES[kind]})$")
     return F.when(F.contains(value, F.lit("@")), _email(value, key)).when(
         whole("address"), _address(value, key)).when(whole("date"), _date(value, key)).when(
-        whole("phone"), _phone(value, key)).when(whole("social"), _social(value, key)).otherwise(_card(value, key))
+        whole("phone"), _phone(value, key)).when(whole("abroad"), _abroad(value, key)).when(
+        whole("social"), _social(value, key)).otherwise(_card(value, key))
 
 
 def replace_personal_values(docs: DataFrame, key: str, text_col: str = "text",

@@ -127,6 +127,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert codes.distinct().count() == 10_000
 
 
+def test_pseudonyms_of_day_first_dates_and_numbers_abroad(spark):
+    # All values are made up for the test.
+    text = ("born 25/12/1980, call +44 20 7946 0958, +442079460958 or +49 (0)30 1234567 10.0.0.1; "
+            "+1 212 555 0143, +12125550143. Not valid: 31/02/1999, 32/12/1980")
+    rows = spark.createDataFrame([(text,)], "text string")
+    got = pseudonyms.replace_personal_values(rows, "key", count_col="n").first()
+    match = re.fullmatch(
+        r"born (\d\d)/(\d\d)/\d{4}, call (\+44 2\d \d{4} \d{4}), (\+442\d{9}) or \+49 \(0\)3\d \d{7} \d+(?:\.\d+){3}; "
+        r"(\+1 2\d\d 5\d\d \d{4}), (\+12\d\d5\d{6})\. Not valid: 31/02/1999, 32/12/1980", got.text)
+    assert match and got.n == 7 and int(match[1]) > 12 >= int(match[2])
+    assert match[3].replace(" ", "") == match[4] != "+442079460958"
+    assert match[5].replace(" ", "") == match[6] != "+12125550143"
+    days = spark.range(73_049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    late = days.where("day(day) > 12").select(F.date_format("day", "dd/MM/yyyy").alias("day"))
+    new = late.select(pseudonyms._date(F.col("day"), F.lit("k")).alias("new"))
+    assert new.distinct().exceptAll(late).isEmpty() and new.distinct().count() == late.count() == 44_249
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix(docs).collect()
     sizes = collections.Counter()
