@@ -146,7 +146,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
 
     ``queries`` has the same columns as ``vectors``. The score is the inner
     product in double precision; ties go to smaller ids. A query never finds
-    its own id. Vectors take no part if they are null, zero, hold a null or
+    its own id. Repeated rows count once. Vectors take no part if they are null, zero, hold a null or
     non-finite number, have a null id, or another length than most. The parts
     are fitted to ``sample`` vectors at most, all vectors are searched.
     ``recall`` is the share of true neighbours to find.
@@ -158,9 +158,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
 
     sizes = usable(vectors).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size, total = sizes or (0, 0)
+    fitting = usable(vectors).where(F.size("vector") == size)
+    # Repeated rows would take the places of other neighbours. Few tables have any, so they are looked for by hash first.
+    if not fitting.groupBy("id", F.xxhash64("vector")).count().where("count > 1").isEmpty():
+        fitting = fitting.dropDuplicates(["id", "vector"])
     # More than k + 1 copies of a vector can't all be among the nearest k: those with the smallest ids are.
     copies = Window.partitionBy(F.xxhash64("vector")).orderBy("id")
-    rows = usable(vectors).where(F.size("vector") == size).withColumn(
+    rows = fitting.withColumn(
         "copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy").checkpoint()
     asked = usable(queries).where(F.size("vector") == size)
 

@@ -254,6 +254,14 @@ def test_nearest_vectors_recall(spark):
     assert found.query_id.nunique() == 300 and hits / 6000 >= 0.9
 
 
+def test_repeated_vectors_take_no_places(spark):
+    x = np.random.default_rng(8).normal(size=(300, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asked = vectors.where("vec_id < 20")
+    assertDataFrameEqual(neighbours.nearest_vectors(vectors.unionByName(vectors), asked),
+                         neighbours.nearest_vectors(vectors, asked))
+
+
 def test_token_files_with_documents_across_files(spark, scratch):
     pick = np.random.default_rng(6)
     ids = np.where(pick.random(5000) < 0.02, 99, pick.integers(0, 99, 5000)).astype("<u2")
