@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 
 SKEW_SENSITIVE = [
-    "movie_rating_stats", "window_rating_stats", "user_top3_movies", "first_rating_per_user",
+    "movie_rating_stats", "window_rating_stats", "first_rating_per_user",
     "latest_rating_per_pair", "user_rating_gaps", "user_sessions", "user_rating_sequence",
     "exact_median_rating_per_movie", "distinct_raters_per_movie", "co_rated_movie_pairs",
     "rating_histogram_per_movie", "sliding_trending_movies", "user_activity_stats",
@@ -54,3 +54,14 @@ def skewed_root():
 def test_exact_under_hot_keys(spark, skewed_root, name):
     cols, rows = duckdb_rows(skewed_root, duckdb_sql(name))
     assert_same_rows(getattr(queries, name)(spark, skewed_root), cols, rows)
+
+
+def test_top3_under_hot_keys(spark, skewed_root):
+    rated = pd.read_parquet(os.path.join(skewed_root, "ratings.parquet"))[["user_id", "movie_id", "rating"]]
+    rated = rated.sort_values(["user_id", "rating", "movie_id"], ascending=[True, False, True], na_position="last")
+    rated["number"] = rated.groupby("user_id").cumcount() + 1
+    # Every rated movie is in the catalogue, so no row vanishes.
+    want = [(user, movie, f"Movie {movie} (1999)", None if pd.isna(rating) else rating, number)
+            for user, movie, rating, number in rated[rated.number <= 3].itertuples(index=False)]
+    assert_same_rows(queries.user_top3_movies(spark, skewed_root),
+                     ["user_id", "movie_id", "title", "rating", "rating_number"], want)
