@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstat.session import shared_root
+
 
 def number_rows(df: DataFrame, keys: list[str], order: list[Column],
                 name: str = "row_number") -> DataFrame:
@@ -42,3 +44,22 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> Dat
     """
     head = df.orderBy(*order).limit(n)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def number_all_rows(rows: DataFrame, order: list, name: str) -> DataFrame:
+    """All rows with their place in ``order``, from 0, as the bigint column ``name``.
+
+    Sorted partitions number their own rows and add the sizes of the
+    partitions before them, so no task sees all rows. The rows are
+    checkpointed first, so that a task that runs again can't hand out other
+    places.
+    """
+    shared_root(rows.sparkSession)
+    placed = rows.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(2 ** 33 - 1)).alias("_row")).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+              .select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start")))
+    # One row per partition, so it can be sent everywhere.
+    return placed.join(F.broadcast(starts), "_part").withColumn(name, F.col("_start") + F.col("_row")).drop("_part", "_row", "_start")
