@@ -12,6 +12,9 @@ Each module holds one operator with its own general interface:
 * ``packing``        - token sequences filled by the sum-of-squares rule
 * ``token_files``    - document lengths in flat token files
 * ``mixing``         - sources mixed to target weights by hash thresholds
+* ``contamination``  - passages of benchmark items found by one automaton
+* ``resampling``     - documents drawn by their likeness to a target corpus
+* ``filter_audit``   - what document filters remove in every order, in fair shares
 
 ``queries`` applies them to whole tables. ``words`` holds what they share.
 """

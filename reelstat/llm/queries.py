@@ -1,7 +1,7 @@
 """The corpus operators over whole tables, as functions of ``(spark, root)``.
 
 ``root`` is a folder with one Parquet dataset per table: documents,
-embeddings, pages and labels.
+embeddings, pages, labels and benchmark.
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import archive, language_model, mixing, near_copies, neighbours, packing, pseudonyms, quality
+from reelstat.llm import (
+    archive, contamination, filter_audit, language_model, mixing, near_copies, neighbours, packing, pseudonyms, quality,
+    resampling,
+)
 from reelstat.session import work_dir
 
 #: Texts that score at least this much count as good.
@@ -92,3 +95,25 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = language_model.score_texts(_documents(spark, root), fold_of("doc_id", 10) != 0)
     return scores.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in ten-word passages of benchmark items, and of which items."""
+    found = contamination.find_passages(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of the documents drawn by their likeness to the benchmark's words, with all documents' scores."""
+    return resampling.draw_like_target(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per source, in each of their orders, and how much each is to blame."""
+    docs = _documents(spark, root).select("doc_id", F.coalesce("source", F.lit("")).alias("part"), "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.with_failures(docs).join(labels, "doc_id", "left")
+    return filter_audit.audit(rows, marks={"good": "good_lost", "toxic": "toxic_lost"})

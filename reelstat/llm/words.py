@@ -23,6 +23,13 @@ _BYTE[65:91] = _BYTE[97:123]
 _BASE = 0x9E3779B97F4A7C15 // 8 * 8 + 5
 _PLACES = _RANDOM.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
+#: Makes a-z of A-Z, and spaces of all ASCII but letters and digits.
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+
+
+def plain_words(text: str) -> list[bytes]:
+    """Runs of letters, digits and characters beyond ASCII, A-Z lower-cased, as UTF-8."""
+    return text.encode().translate(_PLAIN).split()
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
