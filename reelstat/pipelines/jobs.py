@@ -21,7 +21,7 @@ import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.quality import null_check, row_counts
@@ -70,16 +70,20 @@ def _report_inputs(movies: DataFrame, ratings: DataFrame, users: DataFrame) -> N
                     "continues, drop_null_key_movies cleans them on request", nulls)
 
 
-def _written_datasets(spark: SparkSession, root: str, schemas: dict) -> DataFrame:
-    """One row per published dataset with the rows read back from its path.
+def written_datasets(spark: SparkSession, root: str, schemas: dict, nulls: bool = False) -> DataFrame:
+    """One row per published dataset with the rows read back from its path and,
+    with ``nulls``, the null values in all its columns (``null_values``).
     Lazy: the counts run when the caller evaluates the result."""
     parts = []
     for name, fmt in RATINGS_JOB_OUTPUTS:
         path = dataset_path(root, name, fmt)
         back = read_by_format(spark, path, fmt, schema=schemas[name] if fmt == "csv" else None)
-        parts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
+        counts = [F.count(F.lit(1)).alias("row_count")]
+        if nulls:
+            counts.append(reduce(Column.__add__, [F.count_if(F.isnull(c)) for c in back.columns]).alias("null_values"))
+        parts.append(back.agg(*counts).select(
             F.lit(name).alias("dataset"), F.lit(fmt).alias("format"),
-            F.lit(f"df_{fmt}/{name}").alias("path"), "row_count"))
+            F.lit(f"df_{fmt}/{name}").alias("path"), *(["row_count", "null_values"] if nulls else ["row_count"])))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -126,7 +130,7 @@ def publish_ratings_datasets(spark: SparkSession, movies: DataFrame, ratings: Da
         write(results(published("ori_movies"), published("ori_ratings")), publish)
     else:
         write(copies + results(movies, ratings), publish)
-    return _written_datasets(spark, output_root, {"ori_movies": movies.schema})
+    return written_datasets(spark, output_root, {"ori_movies": movies.schema})
 
 
 def _run_together(writes, publish) -> None:
@@ -188,6 +192,13 @@ def _run_ratings(spark: SparkSession, config: JobConfig) -> DataFrame:
     return (result.select(F.lit("ratings").alias("job"), "dataset", "format", "row_count"))
 
 
+def file_names_job(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """The names of the CSV files that the configuration names; their number is logged."""
+    names = load_baby_names(spark, config.needs("names_path"), config.delimiter or ",", config.header is not False)
+    log.info("input names: %d rows", names.count())
+    return names
+
+
 def _run_names(spark: SparkSession, config: JobConfig) -> DataFrame:
     sep, header = config.delimiter or ",", config.header is not False
     if config.names_path:

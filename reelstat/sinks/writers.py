@@ -106,18 +106,21 @@ def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_parquet_partitioned(df: DataFrame, path: str, partition_by: list[str],
-                              mode: str = "overwrite") -> None:
+                              mode: str = "overwrite", keep_others: bool = False) -> None:
     """Parquet with one folder level per partition column, in the given order.
 
     A rebalance on the partition columns groups each partition's rows into
     few tasks, so each folder gets a few large files rather than one file per
     input task; adaptive execution splits a partition that is too big and
-    merges small ones.
+    merges small ones. With ``keep_others`` an overwrite replaces only the
+    partitions that ``df`` has rows for; the files of all others stay.
     """
     if not partition_by:
         raise ValueError("partition_by needs at least one column")
     (df.hint("rebalance", *partition_by)
-       .write.mode(normalize_mode(mode)).partitionBy(*partition_by).parquet(path))
+       .write.mode(normalize_mode(mode))
+       .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+       .partitionBy(*partition_by).parquet(path))
 
 
 def dataset_path(root: str, name: str, fmt: str) -> str:
