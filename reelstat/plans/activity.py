@@ -272,3 +272,22 @@ def user_rating_sequence(ratings: DataFrame) -> DataFrame:
         ratings.select(*RATING_COLUMNS), "user_id", "rated_at",
         [F.col("movie_id").asc_nulls_last(), F.col("rating").asc_nulls_last(),
          F.col("received_at").asc_nulls_last()], name="rating_seq")
+
+
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """Of the raters who began in the same UTC month, how many rate in later months.
+
+    Each user's months are gathered as a set, which a calendar bounds, so an
+    account with very many ratings costs no more than any other.
+    """
+    date = epoch_date(F.col("rated_at"))
+    months = (ratings.where("user_id IS NOT NULL AND rated_at IS NOT NULL")
+              .groupBy("user_id").agg(F.collect_set(F.year(date) * 12 + F.month(date) - 1).alias("months")))
+    active = (months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+              .groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # Everyone rates in their first month, so its users are the cohort.
+    cohort = F.max("active_users").over(Window.partitionBy("first"))
+    return active.select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("first_month"),
+        "months_since", cohort.alias("cohort_users"), "active_users", (F.col("active_users") / cohort).alias("active_share"))

@@ -107,3 +107,60 @@ def parse_name_csv_lines(lines: DataFrame, sep: str = ",",
                     field(1).alias("name"),
                     field(2).alias("country"),
                     strict_integer(field(3), "bigint").alias("registered_at")))
+
+
+# Kinds of landed files by the first word of their name: the number of fields, and the
+# type of those that hold integers.
+FILE_KINDS = {
+    "movies": (3, {0: "bigint"}),
+    "ratings": (4, {0: "bigint", 1: "bigint", 2: "int", 3: "bigint"}),
+    "users": (5, {0: "bigint", 2: "int", 3: "int"}),
+    "names": (4, {0: "bigint", 3: "bigint"}),
+}
+
+
+def file_kind(file_name: Column) -> Column:
+    """The kind that a file's name starts with, else null."""
+    kind = F.substring_index(file_name, "_", 1)
+    return F.when(kind.isin(list(FILE_KINDS)) & file_name.contains("_"), kind)
+
+
+def is_damaged(kind: Column, line: Column) -> Column:
+    """Whether a line has too few or too many fields for its kind, or text where an integer belongs.
+
+    Fields are split and trimmed as the parsers do it; an empty field is no damage.
+    """
+    text = strip_trailing_cr(line)
+    damaged = F.lit(None).cast("boolean")
+    for name, (count, integers) in FILE_KINDS.items():
+        fields = F.split(text, "," if name == "names" else DELIMITER, -1)
+        bad = F.size(fields) != count
+        for i, type_name in integers.items():
+            field = F.get(fields, i)
+            field = empty_to_null(_trim_spaces_cr(field) if name == "names" else field)
+            bad |= field.isNotNull() & strict_integer(field, type_name).isNull()
+        damaged = F.when(kind == name, bad).otherwise(damaged)
+    return damaged
+
+
+def audited_lines(lines: DataFrame) -> DataFrame:
+    """Lines of the known kinds of files with their kind, whether they hold data, and whether
+    that is damaged. Empty lines and the header of name files hold none."""
+    kind = file_kind(F.col("file_name"))
+    data = (F.col("line") != "") & ~((F.col("kind") == "names") & (F.col("line_no") == 1))
+    return lines.withColumn("kind", kind).where("kind IS NOT NULL").withColumn("data", data).withColumn(
+        "damaged", F.col("data") & is_damaged(F.col("kind"), F.col("line")))
+
+
+def landing_file_audit(audited: DataFrame) -> DataFrame:
+    """Per landed file: landings, missing line numbers, data lines and damaged ones.
+
+    ``audited`` comes from :func:`audited_lines`. Lines are counted per line
+    number first, so a file with a large share of all lines is spread over many
+    tasks.
+    """
+    per_line = audited.groupBy("file_name", "kind", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.count_if("data").alias("data"), F.count_if("damaged").alias("damaged"))
+    return per_line.groupBy("file_name", "kind").agg(
+        F.max("copies").alias("landings"), (F.max("line_no") - F.count_if(F.col("line_no") > 0)).alias("missing_lines"),
+        F.sum("data").alias("data_lines"), F.sum("damaged").alias("damaged_lines"))
