@@ -9,7 +9,7 @@ from reelstat.functions.genres import genre_list
 from reelstat.functions.titles import release_year, title_name
 from reelstat.operators.aggregate import group_stats
 from reelstat.operators.quality import clean_null_keys
-from reelstat.operators.ranking import top_k_per_group
+from reelstat.operators.ranking import number_all_rows, top_k_per_group
 
 STATS_COLUMNS = ["movie_id", "title", "genres", "min_rating", "max_rating", "avg_rating"]
 TOP_COLUMNS = ["user_id", "movie_id", "title", "rating", "rating_number"]
@@ -156,3 +156,19 @@ def movie_genres_exploded(movies: DataFrame) -> DataFrame:
     return (movies.where(F.col("movie_id").isNotNull() & F.col("genres").isNotNull())
             .select("movie_id", F.explode(genre_list(F.col("genres"))).alias("genre"))
             .distinct())
+
+
+def numbered_results(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of the movie statistics and of the users' top 3 with their places in the job's order.
+
+    Nulls stand last; rows that the job's order leaves tied follow their title.
+    """
+    none = lambda name, kind: F.lit(None).cast(kind).alias(name)
+    stats = movie_rating_stats(movies, ratings).select(
+        F.lit("movies_stats").alias("dataset"), none("user_id", "bigint"), none("rating_number", "int"), "movie_id", "title")
+    top = user_top_movies(movies, ratings, 3).select(
+        F.lit("user_top_movies").alias("dataset"), "user_id", "rating_number", "movie_id", "title")
+    by_movie = [F.asc_nulls_last("movie_id"), F.asc_nulls_last("title")]
+    by_user = [F.asc_nulls_last("user_id"), F.asc("rating_number"), F.asc_nulls_last("title")]
+    both = number_all_rows(stats, by_movie, "_place").unionByName(number_all_rows(top, by_user, "_place"))
+    return both.select("dataset", (F.col("_place") + 1).alias("position"), "user_id", "rating_number", "movie_id", "title")

@@ -18,7 +18,8 @@ from reelstat.pipelines import datasets, jobs
 from reelstat.pipelines.incremental import (
     LOADED_RATINGS_COLUMNS, MovieStatsTable, RatingFileLoader,
 )
-from reelstat.plans import activity, catalogue, checks, genres, models, people, similarity
+from reelstat.pipelines.monthly import MonthlyRatings
+from reelstat.plans import activity, bias_model, catalogue, checks, films, genres, models, people, similarity
 from reelstat.session import work_dir
 from reelstat.sources import landing
 from reelstat.sources.files import read_parquet
@@ -28,6 +29,7 @@ from reelstat.streaming.jobs import (
     latest_versions, movie_stats_stream, publish_hours,
 )
 from reelstat.streaming.sources import stream_table
+from reelstat.streaming.top_movies import current_top_movies, user_top_movies_stream
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -539,3 +541,61 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 def user_rating_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Every rating with its position in the user's history."""
     return activity.user_rating_sequence(_t(spark, root).ratings)
+
+
+def rater_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month in which raters began, how many of them rate in each later month."""
+    return activity.rater_retention(_t(spark, root).ratings)
+
+
+def film_stats_across_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each catalogue id with its film and the rating statistics of all the film's ids."""
+    t = _t(spark, root)
+    return films.film_stats_across_ids(t.movies, t.ratings)
+
+
+def movie_rating_stats_order(spark: SparkSession, root: str) -> DataFrame:
+    """The ratings job's two results with the place of each row."""
+    t = _t(spark, root)
+    return catalogue.numbered_results(t.movies, t.ratings)
+
+
+def rating_model_rmse_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the exactly solved bias model on the ratings it learnt from and on later ones."""
+    return bias_model.bias_model_errors(_t(spark, root).ratings)
+
+
+# Landed files and stored datasets over time --------------------------------------
+
+def catalogue_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each movie that the landed catalogue files state, written as a table."""
+    path = f"{_work(spark, 'catalogue')}/history"
+    films.catalogue_history(_t(spark, root).landing_lines).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file its landings, gaps and damaged lines; those are set aside in a table."""
+    audited = landing.audited_lines(_t(spark, root).landing_lines)
+    audited.where("damaged").select("line_id", "file_name", "line_no", "kind", "line").write.parquet(
+        f"{_work(spark, 'landing_audit')}/damaged_lines")
+    return landing.landing_file_audit(audited)
+
+
+def backfill_changed_months(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings stored by month until the end of 2023, and what the delivery of all later arrivals changed."""
+    ratings = _t(spark, root).ratings
+    late = F.col("received_at") >= F.timestamp_seconds(F.lit(1704067200))
+    stored = MonthlyRatings(spark, _work(spark, "monthly_ratings"))
+    stored.store(ratings.where(~late))
+    for _ in range(2):  # delivered twice, added once
+        stored.add(ratings.where(late), "received from 2024")
+    return stored.months()
+
+
+def streaming_user_top3(spark: SparkSession, root: str) -> DataFrame:
+    """Each rater's three best movies, kept by a stream over the ratings that is stopped and resumed."""
+    out = _work(spark, "stream_top3")
+    for _ in range(2):
+        user_top_movies_stream(stream_table(spark, root, "ratings"), f"{out}/top", f"{out}/checkpoint")
+    return current_top_movies(spark, f"{out}/top", _t(spark, root).movies)

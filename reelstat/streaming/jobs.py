@@ -27,13 +27,15 @@ INGESTED_COLUMNS = ["line_id", "file_name", "line_no", "user_id", "movie_id", "r
                     "rated_at"]
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def start(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream, to end with what is available or to go on."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
+def finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
+    """Wait for a stream that ends by itself and raise its error, if it has one."""
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -49,7 +51,7 @@ def ingest_rating_lines(lines: DataFrame, table_path: str, checkpoint: str,
     rows = parse_rating_lines(lines).select(*INGESTED_COLUMNS)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint))
-    return _finish(_start(writer, available_now), available_now)
+    return finish(start(writer, available_now), available_now)
 
 
 def on_time_ratings(ratings: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def on_time_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rated_at").isNotNull() & ~late)
 
 
-def _versioned_writer(path: str):
+def versioned_writer(path: str):
     """A micro-batch sink that stores each batch's updated rows under its
     batch id; rewriting a batch id replaces it, so retries are idempotent."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -134,8 +136,8 @@ def movie_stats_stream(ratings: DataFrame, sink_path: str, checkpoint: str,
                   F.avg("rating").alias("avg_rating")))
     writer = (stats.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_versioned_writer(sink_path)))
-    return _finish(_start(writer, available_now), available_now)
+              .foreachBatch(versioned_writer(sink_path)))
+    return finish(start(writer, available_now), available_now)
 
 
 HOURLY_SCHEMA = "window_start BIGINT, rating_rows BIGINT, avg_rating DOUBLE"
@@ -173,8 +175,8 @@ def hourly_counts_stream(ratings: DataFrame, sink_path: str, checkpoint: str,
     else:
         writer = (hourly.writeStream.outputMode("update")
                   .option("checkpointLocation", checkpoint)
-                  .foreachBatch(_versioned_writer(sink_path)))
-    return _finish(_start(writer, available_now), available_now)
+                  .foreachBatch(versioned_writer(sink_path)))
+    return finish(start(writer, available_now), available_now)
 
 
 def publish_hours(spark: SparkSession, sink_path: str, table: str,

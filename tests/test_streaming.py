@@ -141,3 +141,21 @@ def test_compacted_reads_equal_full_reads(spark, scratch):
     compact_versions(spark, sink, ["movie_id"], MOVIE_STATS_SCHEMA, snaps)
     assert read(snaps) == read()
     assert dict((r[0], r[1]) for r in read(snaps)) == {10: 2, 11: 1}
+
+
+def test_top_movies_do_not_depend_on_batches_or_restarts(spark, scratch):
+    from reelstat.plans.catalogue import user_top_movies
+    from reelstat.streaming.top_movies import current_top_movies, user_top_movies_stream
+    t, big = 1_700_000_000, 2 ** 60
+    rows = [(1, 10, 3, t, t), (1, 11, 5, t, t), (1, 10, 3, t, t), (None, 12, 4, t, t), (2, None, 5, t, t), (2, 11, None, t, t),
+            (1, 12, 4, t - 9 ** 8, t), (2, big + 1, 2, t, t), (None, 10, 4, t, t), (1, 11, 5, t, t), (3, 99, 5, t, t), (2, big, 2, t, t),
+            (None, None, None, t, t), (3, 10, 1, None, t)]
+    movies = spark.createDataFrame([(10, "A", None), (11, "B", None), (11, "B2", None), (12, "C", None), (big, "D", None)], TABLE_SCHEMAS["movies"])
+    landing, sink = os.path.join(scratch, "ratings"), os.path.join(scratch, "top")
+    for i, part in enumerate((rows[:5], rows[5:9], rows[9:])):
+        for j, row in enumerate(part):
+            _with_ts(spark, [row]).coalesce(1).write.parquet(os.path.join(landing, f"{i}-{j}"))
+        user_top_movies_stream(_stream(spark, landing, RATINGS).repartition(2), sink, f"{sink}-ckpt")
+        so_far = _with_ts(spark, sum((rows[:5], rows[5:9], rows[9:])[:i + 1], []))
+        assert sorted(map(repr, current_top_movies(spark, sink, movies).collect())) == sorted(
+            map(repr, user_top_movies(movies, so_far, 3).collect()))
