@@ -11,8 +11,9 @@ the bucket size only bounds how much of one key a task sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -37,13 +38,24 @@ def _with_previous(rows: DataFrame, key: str, time: str, name: str) -> DataFrame
     local = rows.withColumn(
         "_prev_local",
         F.lag(time).over(Window.partitionBy(key, "_bucket").orderBy(time)))
-    per_bucket = rows.groupBy(key, "_bucket").agg(F.max(time).alias("_bucket_last"))
+    per_bucket = rows.groupBy(key, "_bucket").agg(_latest(rows, time).alias("_bucket_last"))
     carry = _carry_from_previous_buckets(per_bucket, key, "_bucket_last", "_carry")
     return (local.join(carry, [key, "_bucket"], "left")
             .withColumn(name, F.coalesce("_prev_local", "_carry"))
             .drop("_prev_local", "_carry"))
 
 
+def _latest(rows: DataFrame, time: str) -> Column:
+    """The largest ``time``, taken from whole rows.
+
+    The per-bucket table needs only a few columns. Asking for the others too
+    lets it read the shuffled rows that the main branch has, instead of
+    scanning and shuffling the input a second time with fewer columns.
+    """
+    others = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType) and f.name not in (time, "_start", "_start_local")]
+    return F.max(F.struct(time, *others))[time]
+
+
 def _timeline_rows(df: DataFrame, key: str, time: str, bucket_seconds: int) -> DataFrame:
     return _bucketed(df.where(F.col(key).isNotNull() & F.col(time).isNotNull()),
                      key, time, bucket_seconds)
@@ -86,7 +98,7 @@ def sessionize(df: DataFrame, key: str, time: str, max_gap: int,
         "_start_local",
         F.max("_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, 0)))
     per_bucket = local.groupBy(key, "_bucket").agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last"),
+        F.min(time).alias("_first"), _latest(local, time).alias("_last"),
         F.max("_start").alias("_inner_start"))
     by_key = Window.partitionBy(key).orderBy("_bucket")
     prev_last = F.lag("_last").over(by_key)

@@ -73,3 +73,9 @@ def test_month_read_prunes_partitions(spark):
 def test_median_reduces_to_value_histograms(spark, root):
     plan = final_plan(queries.exact_median_rating_per_movie(spark, root))
     assert "partial_count(1)" in plan and "percentile" not in plan.lower()
+
+
+def test_sessions_scan_and_shuffle_the_ratings_once(spark, root):
+    plan = final_plan(queries.user_sessions(spark, root))
+    assert "ReusedExchange" in plan and plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("ReadSchema") == 1
