@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.calendar import epoch_date
-from reelstat.pipelines.concurrency import run_together
 from reelstat.plans.checks import RATING_COLUMNS, classify_ratings
 from reelstat.sinks.writers import (
     count_rows, normalize_format, normalize_mode, read_by_format, read_csv_lossless,
     write_by_format, write_csv_single, write_orc, write_parquet,
     write_parquet_partitioned,
 )
-from reelstat.sources.files import read_csv_inferred, read_orc
+from reelstat.sources.files import read_orc
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +40,7 @@ def csv_with_inferred_types(spark: SparkSession, df: DataFrame, path: str) -> Da
     """Write ``df`` as CSV with a header and read it back letting Spark infer
     each column's type from the data."""
     write_csv_single(df, path, header=True)
-    return read_csv_inferred(spark, path, header=True, escape='"', nullValue="\\N")
+    return read_csv_lossless(spark, path, header=True, infer=True)
 
 
 def orc_with_schema(spark: SparkSession, users: DataFrame, path: str,
@@ -122,17 +121,21 @@ def route_by_format(spark: SparkSession, df: DataFrame, name: str, root: str,
         results, "requested STRING, rejected BOOLEAN, path STRING, row_count BIGINT")
 
 
-def quarantine_ratings(spark: SparkSession, ratings: DataFrame, movies: DataFrame,
-                       valid_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid ratings onward and invalid ones, with the first reason
-    they failed, to a quarantine table; return the quarantine as read back.
+CLASSIFIED_SCHEMA = ("user_id BIGINT, movie_id BIGINT, rating INT, rated_at BIGINT, "
+                     "received_at TIMESTAMP, reason STRING, valid BOOLEAN")
 
-    The classification is one lazy plan; each table's write evaluates only
-    its own side of it, and the two writes are submitted together.
+
+def write_classified_ratings(spark: SparkSession, ratings: DataFrame, movies: DataFrame,
+                             path: str) -> tuple[DataFrame, DataFrame]:
+    """Write valid ratings to ``<path>/valid=true`` and invalid ones, with the
+    first reason they failed, to ``<path>/valid=false``; return both as read
+    back.
+
+    One write fills both folders, so the ratings are scanned and looked up in
+    the catalogue once.
     """
-    classified = classify_ratings(ratings, movies)
-    valid = classified.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
-    rejected = classified.where(F.col("reason").isNotNull())
-    run_together([lambda: write_parquet(valid, valid_path),
-                  lambda: write_parquet(rejected, quarantine_path)])
-    return spark.read.parquet(quarantine_path)
+    classified = classify_ratings(ratings, movies).withColumn("valid", F.col("reason").isNull())
+    classified.write.mode("overwrite").partitionBy("valid").parquet(path)
+    written = spark.read.schema(CLASSIFIED_SCHEMA).parquet(path)
+    return (written.where("valid").select(*RATING_COLUMNS),
+            written.where("NOT valid").select(*RATING_COLUMNS, "reason"))

@@ -39,18 +39,18 @@ class RatingFileLoader:
     once.
 
     Layout under ``root``: ``data/batch=<n>/`` holds the rows of batch n and
-    ``loaded_files/`` records ``(file_name, batch)`` once a batch is
-    complete. A file name already recorded - including a copy that landed
+    ``loaded_files/`` records ``(file_name, batch, upto)`` once a batch is
+    complete; only recorded batches are part of the table. A file name already recorded - including a copy that landed
     again later - is skipped. Within one batch a file that landed twice is
     read once: each (file, line number) keeps the line of its first landing.
 
-    Finding pending files reads only the file-name and line-id columns of the
-    landed lines, with the prefix filter pushed into the scan; run one batch
-    per arrival of new landings (``max_files`` caps a batch when a backlog
-    has built up).
+    Line ids grow with arrival. ``upto`` is the line id up to which all files
+    are loaded, and only later lines are read, with that filter pushed into the
+    scan, so a batch costs what has landed since and not the whole history.
+    ``max_files`` caps a batch when a backlog has built up.
     """
 
-    LOG_SCHEMA = "file_name STRING, batch BIGINT"
+    LOG_SCHEMA = "file_name STRING, batch BIGINT, upto BIGINT"
     DATA_SCHEMA = ("line_id BIGINT, file_name STRING, line_no INT, user_id BIGINT, "
                    "movie_id BIGINT, rating INT, rated_at BIGINT, batch BIGINT")
 
@@ -63,18 +63,22 @@ class RatingFileLoader:
     def loaded_files(self) -> DataFrame | None:
         return _read_or_none(self.spark, self.log_path, self.LOG_SCHEMA)
 
-    def _next_batch(self) -> int:
+    def _progress(self) -> tuple[int, int | None]:
+        """The number of recorded batches, and the line id up to which everything is loaded."""
         logged = self.loaded_files()
-        if logged is None:
-            return 0
-        last = logged.agg(F.max("batch")).first()[0]
-        return 0 if last is None else int(last) + 1
+        last, upto = (None, None) if logged is None else logged.agg(F.max("batch"), F.max("upto")).first()
+        return (0 if last is None else int(last) + 1), upto
+
+    def new_lines(self, lines: DataFrame) -> DataFrame:
+        """Lines that landed after all loaded ones."""
+        upto = self._progress()[1]
+        return lines if upto is None else lines.where(F.col("line_id") > upto)
 
     def pending_files(self, lines: DataFrame) -> DataFrame:
-        """Ratings file names in ``lines`` not yet recorded, with the line id
-        of their first landed line (their arrival order)."""
-        files = (lines.where(F.col("file_name").startswith("ratings_"))
-                 .groupBy("file_name").agg(F.min("line_id").alias("first_line_id")))
+        """Ratings file names in ``lines`` not yet recorded, with the line ids
+        of their first (their arrival order) and last landed line."""
+        files = (self.new_lines(lines).where(F.col("file_name").startswith("ratings_"))
+                 .groupBy("file_name").agg(F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id")))
         logged = self.loaded_files()
         if logged is not None:
             files = files.join(logged.select("file_name"), "file_name", "left_anti")
@@ -89,24 +93,25 @@ class RatingFileLoader:
         the log entry of the batch are derived from the same list even if
         more files land meanwhile.
         """
-        batch = self._next_batch()
-        pending = self.pending_files(lines)
-        if max_files is not None:
-            pending = pending.orderBy("first_line_id", "file_name").limit(max_files)
+        batch = self._progress()[0]
         manifest_path = f"{self.root}/manifests/batch={batch}"
-        pending.select("file_name").write.mode("overwrite").parquet(manifest_path)
-        manifest = self.spark.read.schema("file_name STRING").parquet(manifest_path)
+        self.pending_files(lines).write.mode("overwrite").parquet(manifest_path)
+        pending = self.spark.read.schema(
+            "file_name STRING, first_line_id BIGINT, last_line_id BIGINT").parquet(manifest_path)
+        manifest = pending if max_files is None else pending.orderBy("first_line_id", "file_name").limit(max_files)
         n = manifest.count()
         if n == 0:
             return 0
-        rows = parse_rating_lines(lines.join(manifest, "file_name", "left_semi"))
+        left = pending.join(manifest, "file_name", "left_anti").agg(F.min("first_line_id")).first()[0]
+        upto = pending.agg(F.max("last_line_id")).first()[0] if left is None else left - 1
+        rows = parse_rating_lines(self.new_lines(lines).join(manifest, "file_name", "left_semi"))
         first_landing = Window.partitionBy("file_name", "line_no").orderBy("line_id")
         rows = (rows.withColumn("_copy", F.row_number().over(first_landing))
                 .where(F.col("_copy") == 1).drop("_copy"))
         rows.write.mode("overwrite").parquet(f"{self.data_path}/batch={batch}")
         if hook is not None:
             hook("data_written")
-        (manifest.withColumn("batch", F.lit(batch).cast("bigint"))
+        (manifest.select("file_name", F.lit(batch).cast("bigint").alias("batch"), F.lit(upto).cast("bigint").alias("upto"))
          .write.mode("append").parquet(self.log_path))
         log.info("batch %d loaded %d files", batch, n)
         return n
@@ -122,10 +127,11 @@ class RatingFileLoader:
                 return total
 
     def table(self) -> DataFrame:
+        """The rows of all recorded batches."""
         data = _read_or_none(self.spark, self.data_path, self.DATA_SCHEMA)
         if data is None:
             return self.spark.createDataFrame([], self.DATA_SCHEMA)
-        return data
+        return data.where(F.col("batch") < self._progress()[0])
 
 
 STATS_SCHEMA = ("movie_id BIGINT, rating_count BIGINT, rating_sum BIGINT, "

@@ -371,9 +371,8 @@ def write_by_format_router(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Invalid ratings rows with their reason, after writing both tables."""
     t = _t(spark, root)
-    out = _work(spark, "quarantine")
-    return datasets.quarantine_ratings(spark, t.ratings, t.movies,
-                                       f"{out}/ratings_valid", f"{out}/ratings_quarantine")
+    return datasets.write_classified_ratings(
+        spark, t.ratings, t.movies, f"{_work(spark, 'classified')}/ratings")[1]
 
 
 # Whole jobs -------------------------------------------------------------------

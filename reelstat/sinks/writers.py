@@ -153,9 +153,13 @@ def read_by_format(spark, path: str, fmt: str, schema=None) -> DataFrame:
     return reader.format(fmt).load(path)
 
 
-def read_csv_lossless(spark, path: str, schema=None, header: bool = False) -> DataFrame:
-    """Read CSV written by :func:`write_csv_single` with the same conventions."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
+def read_csv_lossless(spark, path: str, schema=None, header: bool = False, infer: bool = False) -> DataFrame:
+    """Read CSV written by :func:`write_csv_single` with the same conventions.
+
+    Without a schema all columns are texts, or with ``infer`` of the types that
+    their values have.
+    """
+    reader = spark.read.option("inferSchema", infer) if schema is None else spark.read.schema(schema)
     return _map_texts(reader.options(header=header, **LOSSLESS_CSV_READ).csv(path), _unescape_marker)
 
 

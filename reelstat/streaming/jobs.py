@@ -180,16 +180,18 @@ def hourly_counts_stream(ratings: DataFrame, sink_path: str, checkpoint: str,
 
 
 def publish_hours(spark: SparkSession, sink_path: str, table: str,
-                  ended_before: int | None = None) -> None:
+                  received_until: int | None = None) -> None:
     """Append the final hours of :func:`hourly_counts_stream` to ``table``, each once.
 
-    An hour counts as final when it ended by ``ended_before`` (epoch seconds);
-    leave that out after the last run of a finite stream, when all hours are.
+    ``received_until`` is the time (epoch seconds) up to which the stream has
+    read all arrivals. An hour is final two hours after its end, since ratings
+    that arrive within two hours still count. Leave it out after the last run of
+    a finite stream, when all hours are final.
     Hours that the table already has are never written again.
     """
     hours = latest_versions(spark, sink_path, ["window_start"], HOURLY_SCHEMA)
-    if ended_before is not None:
-        hours = hours.where(F.col("window_start") + 3600 <= ended_before)
+    if received_until is not None:
+        hours = hours.where(F.col("window_start") + 3600 + LATE_AFTER_SECONDS <= received_until)
     try:
         published = spark.read.schema(HOURLY_SCHEMA).parquet(table).select("window_start")
     except AnalysisException:  # nothing published yet

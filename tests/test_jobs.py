@@ -125,6 +125,7 @@ def test_file_loader_loads_each_file_once_across_restarts(spark, scratch):
 
     with pytest.raises(Stop):
         loader.load_batch(lines, max_files=2, hook=crash)
+    assert loader.table().count() == 0  # a batch that was never recorded is not part of the table
     assert loader.load_all(lines, max_files=2) == 3
     assert loader.load_all(lines) == 0
     got = sorted((r.file_name, r.line_no, r.user_id) for r in loader.table().collect())
@@ -133,6 +134,8 @@ def test_file_loader_loads_each_file_once_across_restarts(spark, scratch):
     later = lines.unionByName(spark.createDataFrame(
         [(9, "ratings_a.dat", 1, "1::1::5::10"), (10, "ratings_d.dat", 1, "5::4::1::14")],
         lines.schema))
+    # Of the lines before, only the second landing of b came after the last file that was loaded.
+    assert sorted(r.line_id for r in loader.new_lines(later).collect()) == [7, 8, 9, 10]
     assert loader.load_all(later) == 1
     assert loader.table().count() == 5
 

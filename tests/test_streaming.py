@@ -84,7 +84,8 @@ def test_hourly_counts_do_not_depend_on_file_order(spark, scratch):
                 os.path.join(landing, str(i)))
         sink = os.path.join(scratch, f"{name}-out")
         hourly_counts_stream(_stream(spark, landing, RATINGS), sink, f"{sink}-ckpt")
-        publish_hours(spark, sink, f"{sink}-once", ended_before=h + 3 * 3600)
+        # Five hours on, ratings of the fourth hour may still arrive in time.
+        publish_hours(spark, sink, f"{sink}-once", received_until=h + 5 * 3600)
         assert spark.read.parquet(f"{sink}-once").count() == 3
         publish_hours(spark, sink, f"{sink}-once")
         publish_hours(spark, sink, f"{sink}-once")

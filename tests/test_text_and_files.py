@@ -133,3 +133,23 @@ def test_orc_and_parquet_schema_reads(spark, scratch):
         sorted([(1, "01234", 30), (1, "01234", 30), (2, "", None)], key=str)
     with pytest.raises(AnalysisException):
         spark.read.parquet(os.path.join(scratch, "missing")).count()
+
+
+def test_inferred_types_come_with_the_values_that_were_written(spark, scratch):
+    from reelstat.pipelines.datasets import csv_with_inferred_types
+    rows = [(1, 'a "quoted", text', 1.5, "01"), (2, "two\nlines\r\nor more", None, "\\N"), (3, None, -2.0, " padded "), (4, "", 1e300, "\\\\N")]
+    df = spark.createDataFrame(rows, "id int, text string, amount double, code string")
+    got = csv_with_inferred_types(spark, df, scratch)
+    assert got.dtypes == [("id", "int"), ("text", "string"), ("amount", "double"), ("code", "string")]
+    assert sorted(map(tuple, got.collect())) == rows
+
+
+def test_each_rating_is_written_to_one_side(spark, scratch):
+    from reelstat.pipelines.datasets import write_classified_ratings
+    rows = [(1, 1, 5, 9), (1, 2, 5, 9), (1, 1, 6, 9), (None, 1, 5, 9), (1, 1, 5, None), (1, 1, 5, 9)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long").selectExpr("*", "timestamp_seconds(9) AS received_at")
+    movies = spark.createDataFrame([(1,), (1,), (None,)], "movie_id long")
+    valid, rejected = write_classified_ratings(spark, ratings, movies, scratch)
+    assert [tuple(r)[:4] for r in valid.collect()] == [(1, 1, 5, 9)] * 2
+    assert sorted(r.reason for r in rejected.collect()) == ["null_time", "null_user", "rating_out_of_range", "unknown_movie"]
+    assert write_classified_ratings(spark, ratings.limit(0), movies, f"{scratch}/none")[1].count() == 0
