@@ -16,26 +16,28 @@ from pyspark.sql import functions as F
 
 from reelstat.llm import mixing, near_copies, packing, pseudonyms, quality
 from reelstat.llm.queries import GOOD_SCORE, pseudonym_key, tokenizer_file
+from reelstat.llm.text import free_name
 from reelstat.session import work_dir
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the classifier takes for good, learnt from the labels table."""
     model = quality.learn_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return quality.with_quality(docs, model, score_col="_score").where(
-        F.col("_score") >= GOOD_SCORE).drop("_score")
+    score = free_name("_score", docs)
+    return quality.with_quality(docs, model, score_col=score).where(F.col(score) >= GOOD_SCORE).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies: a row with its smallest id, any id before null."""
     path = work_dir(spark, "documents")
     # Ids may be null or repeat, so each row gets a key, which is fixed on disk.
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    row = free_name("_row", docs)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     keyed = spark.read.parquet(path)
-    groups = near_copies.near_copy_groups(keyed, "_row").select("_row", "component_id")
-    kept = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
-        F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")).select("first._row")
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = near_copies.near_copy_groups(keyed, row).select(row, "component_id")
+    kept = keyed.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", row)).alias("first")).select(f"first.{row}")
+    return keyed.join(kept, row, "left_semi").select(docs.columns)
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -149,7 +149,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     its own id. Repeated rows count once. Vectors take no part if they are null, zero, hold a null or
     non-finite number, have a null id, or another length than most. The parts
     are fitted to ``sample`` vectors at most, all vectors are searched.
-    ``recall`` is the share of true neighbours to find.
+    ``recall`` is the share of true neighbours to find. Empty tables give no rows.
     """
     def usable(frame: DataFrame) -> DataFrame:
         fine = F.forall(vector_col, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -170,7 +170,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
 
     chosen = rows.orderBy(F.xxhash64(F.lit(9), "id"), "id").limit(sample).toPandas()["vector"].tolist()
     parts = 1 << max(0, min(total // part_vectors, sample // 64)).bit_length()
-    router = fit_router(np.array(chosen, float).reshape(len(chosen), -1), parts if total >= 2 * part_vectors else 1, recall, k)
+    router = fit_router(np.array(chosen, float).reshape(len(chosen), size), parts, recall, k)
 
     def routed(n: int):
         def run(batches):

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.llm.text import free_name
+
 #: Pieces that one task packs; each task leaves a few sequences unfilled.
 GROUP_PIECES = 25_000
 #: Words whose token ids a worker keeps.
@@ -147,21 +149,24 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length") ->
     in the input, and each group is packed by itself; sequence ids are unique
     but not consecutive. Pieces in a sequence leave no gap. Repeated rows are
     packed as often as they come. An empty table stays empty. All columns
-    travel with their piece, so leave out what isn't needed.
+    travel with their piece, so leave out what isn't needed; columns named
+    sequence_id or offset are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
+    deal, group = free_name("_deal", pieces), free_name("_group", pieces)
     # The deal must not change if a task runs again, so it is fixed on disk.
-    dealt = pieces.withColumn("_deal", F.xxhash64(F.monotonically_increasing_id(), length_col)).checkpoint()
+    dealt = pieces.withColumn(deal, F.xxhash64(F.monotonically_increasing_id(), length_col)).checkpoint()
     groups = max(1, -(-dealt.count() // GROUP_PIECES))
-    dealt = dealt.withColumn("_group", F.pmod("_deal", F.lit(groups)))
+    dealt = dealt.withColumn(group, F.pmod(deal, F.lit(groups)))
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by([(length_col, "descending"), ("_deal", "ascending")])
+        table = table.sort_by([(length_col, "descending"), (deal, "ascending")])
         bins, offsets = pack_sizes(table.column(length_col).to_numpy(), capacity)
-        return table.drop_columns(["_deal", "_group"]).append_column(
+        return table.drop_columns([deal, group]).append_column(
             "sequence_id", pa.array(bins + (key[0].as_py() << 32))).append_column("offset", pa.array(offsets))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("_group").applyInArrow(run, f"{schema}, sequence_id long, offset long")
+    return dealt.groupBy(group).applyInArrow(run, f"{schema}, sequence_id long, offset long")
 
 
 def pack_with_ids(docs: DataFrame, tokenizer: str, path: str, length: int = 2048) -> DataFrame:

@@ -272,3 +272,47 @@ def test_token_files_with_documents_across_files(spark, scratch):
     starts = np.concatenate([[0], ends + 1])
     want = [(i, a, b - a, b < 5000) for i, (a, b) in enumerate(zip(starts, [*ends, 5000])) if b < 5000 or a < b]
     assert got == want
+
+
+def test_dates_are_linked_across_formats(spark):
+    dates = ["1980-12-25", "25.12.1980", "12/25/1980", "25/12/1980", "1980-12-05", "05.12.1980", "12/05/1980"]
+    rows = spark.createDataFrame([(" ".join(dates),)], "text string")
+    new = pseudonyms.replace_personal_values(rows, "key").first().text.split()
+    late, early = new[0].split("-"), new[4].split("-")
+    assert new[1:4] == ["{2}.{1}.{0}".format(*late), "{1}/{2}/{0}".format(*late), "{2}/{1}/{0}".format(*late)]
+    assert new[5:] == ["{2}.{1}.{0}".format(*early), "{1}/{2}/{0}".format(*early)]
+    days = spark.range(73_049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("day"))
+    new = days.select(pseudonyms._date(F.col("day"), F.lit("k")).alias("new"))
+    assert new.distinct().count() == 73_049 and new.exceptAll(days).isEmpty()
+
+
+def test_lost_payloads_raise_an_error(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "b")], "page_id long, url string, html string")
+    archive.archive_pages(pages, scratch)
+    assertDataFrameEqual(archive.read_archive(spark, scratch).select("page_id", "header", "payload"), archive.page_records(pages))
+    stored = spark.read.parquet(f"{scratch}/payloads").where("payload = X'61'").collect()
+    spark.createDataFrame(stored, "digest string, payload binary").write.mode("overwrite").parquet(f"{scratch}/payloads")
+    with pytest.raises(Exception, match="no payload is stored"):
+        archive.read_archive(spark, scratch).select("payload_bytes").collect()
+
+
+def test_empty_tables_give_empty_results(spark, scratch):
+    from reelstat.llm import queries
+    for name in ("documents", "embeddings", "pages", "benchmark", "labels"):
+        table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{name}.parquet")
+        table.limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (queries.near_copy_groups, queries.pseudonymised_documents, queries.document_quality, queries.packed_sequences,
+                  queries.source_mix, queries.archived_pages, queries.nearest_embeddings, queries.document_scores,
+                  queries.benchmark_contamination, queries.benchmark_like_sample, queries.filter_interactions, corpus_pipeline.run):
+        assert query(spark, scratch).count() == 0, query.__name__
+
+
+def test_helper_columns_never_clash_with_those_of_the_input(spark):
+    names = ["_found", "_mix", "_deal", "_group", "_score", "_row", "digest", "score", "copies", "sequence_id"]
+    docs = spark.createDataFrame([(i, "word " * i, "s", *names) for i in range(1, 30)],
+                                 ["doc_id", "text", "source", *names]).withColumn("payload", F.encode("text", "UTF-8"))
+    kept = lambda df: {tuple(r[n] for n in names if n in df.columns) for r in df.collect()}
+    assert kept(pseudonyms.replace_personal_values(docs, "key")) == kept(mixing.take_mix(docs)) == {tuple(names)}
+    packed = packing.pack(docs.withColumn("length", F.col("doc_id")), 64)
+    assert {r["_deal"] + r["_group"] for r in packed.collect()} == {"_deal_group"} and packed.columns.count("sequence_id") == 1
+    assert kept(corpus_pipeline.drop_near_copies(spark, docs.drop("payload"), "")) == {tuple(names)}
