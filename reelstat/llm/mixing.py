@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelstat.llm.text import word_count
+from reelstat.llm.text import free_name, word_count
 
 #: Draws are whole numbers below 2 ** (LEVELS * LEVEL_BITS).
 LEVELS, LEVEL_BITS = 5, 12
+#: Tables with a row per source go to all tasks if they have at most so many.
+MOST_SENT = 20_000
 
 
 def draw_of(*columns: str, seed: int = 0) -> Column:
@@ -69,6 +71,9 @@ def thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     comes nearest to what is left, or null. Documents that are equal in id and
     text draw the same number and are taken together.
     """
+    # Joined by source, the documents of a large one would all go to one task.
+    few = sizes.select("source").distinct().limit(MOST_SENT + 1).count() <= MOST_SENT
+    sent = F.broadcast if few else lambda per_source: per_source
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
     targets = targets.withColumn("whole", F.coalesce(passes, F.lit(0)))
     # "cut" is at first the start of the range in which the budget ends.
@@ -76,7 +81,7 @@ def thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"))
     for level in range(1, LEVELS + 1):
         below = (LEVELS - level) * LEVEL_BITS
-        ranges = sizes.alias("d").join(state.alias("t"), F.expr("d.source <=> t.source")).where(
+        ranges = sizes.alias("d").join(sent(state.alias("t")), F.expr("d.source <=> t.source")).where(
             (F.col("draw") >= F.col("cut")) & (F.col("draw") < F.col("cut") + (1 << below + LEVEL_BITS))
         ).groupBy("t.source", "rest", F.shiftright("draw", below).alias("range")).agg(
             F.sum("size").alias("size"))
@@ -88,11 +93,11 @@ def thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         state = ends.select("source", cut.alias("cut"), rest.alias("rest"))
     # What is left is less than the next document; the one that fits it best fills it.
     misfit = F.abs(F.col("size") - F.col("rest"))
-    last = sizes.alias("d").join(state.alias("t"), F.expr("d.source <=> t.source")).where(
+    last = sizes.alias("d").join(sent(state.alias("t")), F.expr("d.source <=> t.source")).where(
         F.col("draw") >= F.col("cut")).groupBy("t.source", "cut").agg(
         F.min(F.when(misfit < F.col("rest"), F.struct(misfit.alias("misfit"), "draw"))).alias("last"))
-    return targets.alias("t").join(last.alias("s"), F.expr("t.source <=> s.source"), "left").select(
-        "t.source", "source_size", "target", "whole", "cut", F.col("last.draw").alias("last"))
+    return sent(targets.alias("t").join(last.alias("s"), F.expr("t.source <=> s.source"), "left").select(
+        "t.source", "source_size", "target", "whole", "cut", F.col("last.draw").alias("last")))
 
 
 def _copies(draw: Column, prefix: str, repeats: float) -> Column:
@@ -129,10 +134,11 @@ def take_mix(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), budget: float
              repeats: float = 2.0, text_col: str = "text", id_col: str = "doc_id",
              source_col: str = "source", seed: int = 0) -> DataFrame:
     """The documents of the mix, all columns kept, a row for each time one is taken."""
+    name = free_name("_mix", docs)
     sizes = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                         draw_of(id_col, text_col, seed=seed).alias("draw")).checkpoint()
     cuts = thresholds(sizes, source_targets(sizes, weights, budget, repeats)).select(
-        F.struct("source", "whole", "cut", "last").alias("_mix"))
-    copies = _copies(draw_of(id_col, text_col, seed=seed), "_mix", repeats)
-    joined = docs.join(cuts, docs[source_col].eqNullSafe(F.col("_mix.source")))
-    return joined.withColumn("_mix", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop("_mix")
+        F.struct("source", "whole", "cut", "last").alias(name))
+    copies = _copies(draw_of(id_col, text_col, seed=seed), name, repeats)
+    joined = docs.join(cuts, docs[source_col].eqNullSafe(F.col(f"{name}.source")))
+    return joined.withColumn(name, F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop(name)
