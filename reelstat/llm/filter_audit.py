@@ -60,7 +60,7 @@ def with_failures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Texts are read once; both sides of the join below take the digests from here.
     read = rows.mapInArrow(run, f"{kinds}, _failed int, _digest binary").checkpoint()
     first = read.groupBy("_digest").agg(F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_n")).where(
-        "_n > 1").drop("_n")
+        "_n > 1").drop("_n").checkpoint()  # as a table of its own, it lets Spark split the join at frequent texts
     repeated = F.coalesce(F.col(id_col) > F.col("_first"), F.col(id_col).isNull() & F.col("_first").isNotNull())
     return read.join(first, "_digest", "left").select(
         *[F.col(f"`{c}`") for c in names], F.col("_failed").bitwiseOR(F.when(repeated, 16).otherwise(0)).alias("failed"))
