@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.llm.text import free_name
+
 #: Rounds of the permutation; an even number, so that both halves return to their places.
 ROUNDS = 8
 
@@ -33,10 +35,12 @@ HINT = r"@|\d[^\p{L}]{0,3}\d"
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: First and last day that a date pseudonym may have; others are left alone.
 _FIRST_DAY, _LAST_DAY = "1900-01-01", "2099-12-31"
-#: The days between them, as the product of two numbers.
-_DAYS = (17, 4297)
+#: The days between them up to the 12th of a month, as the product of two numbers.
+_EARLY_DAYS = (160, 180)
 #: As many as there are days between them after the 12th of a month, and one more.
 _LATE_DAYS = (150, 295)
+#: Date formats by separator, in the order in which they are tried.
+_DATE_FORMS = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"), ("/", "dd/MM/yyyy"))
 #: What stays of a number abroad: country code, trunk zero and the digit after it.
 _ABROAD = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})0?\d"
 
@@ -162,23 +166,31 @@ def _late_date(day: Column, key: Column) -> Column:
         lambda m: F.date_add(F.add_months(first, m), (new - start(m) + 12).cast("int"))), 1))[0]
 
 
+def _early_date(day: Column, key: Column) -> Column:
+    """Permute the first twelve days of the months among themselves."""
+    number = ((F.year(day) - int(_FIRST_DAY[:4])) * 12 + F.month(day) - 1) * 12 + F.dayofmonth(day) - 1
+    return F.transform(F.array(permute_number(number.cast("long"), _EARLY_DAYS, F.concat(key, F.lit("early date")))), lambda new: F.date_add(
+        F.add_months(F.lit(_FIRST_DAY).cast("date"), F.floor(new / 12).cast("int")), F.pmod(new, F.lit(12)).cast("int")))[0]
+
+
 def _date(value: Column, key: Column) -> Column:
-    """Permute the days of two centuries; day or month first is told by the separator.
+    """Permute the days of two centuries, alike in every format.
 
-    With slashes the month is first, unless only the day can be: such dates
-    are permuted among themselves, so that no two dates get one pseudonym.
+    The separator tells the format. With slashes the month is first, unless
+    only the day can be. Days up to the 12th stay such days, and later ones
+    later, so a pseudonym is read in the format of its value.
     """
-    first = F.lit(_FIRST_DAY).cast("date")
-    result = F.lit(None).cast("string")
-    for separator, form in (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy")):
+    def read(i: int) -> Column:
+        separator, form = _DATE_FORMS[i]
         day = F.try_to_timestamp(value, F.lit(form)).cast("date")
-        number = F.datediff(day, first).cast("long")
-        new = F.date_format(F.date_add(first, permute_number(number, _DAYS, F.concat(key, F.lit("date"))).cast("int")), form)
-        known = F.contains(value, F.lit(separator)) & day.between(first, F.lit(_LAST_DAY).cast("date"))
-        result = F.when(known, new).otherwise(result)
-    late = F.try_to_timestamp(value, F.lit("dd/MM/yyyy")).cast("date")
-    return F.when(result.isNull() & (F.dayofmonth(late) > 12) & late.between(
-        first, F.lit(_LAST_DAY).cast("date")), F.date_format(_late_date(late, key), "dd/MM/yyyy")).otherwise(result)
+        known = F.contains(value, F.lit(separator)) & day.between(F.lit(_FIRST_DAY).cast("date"), F.lit(_LAST_DAY).cast("date"))
+        return F.when(known, F.struct(day.alias("day"), F.lit(i).alias("form")))
+
+    found = F.array_compact(F.array(F.coalesce(*map(read, range(len(_DATE_FORMS))))))
+    moved = F.transform(found, lambda d: F.struct(F.when(F.dayofmonth(d["day"]) > 12, _late_date(d["day"], key)).otherwise(
+        _early_date(d["day"], key)).alias("day"), d["form"].alias("form")))
+    return F.get(F.transform(moved, lambda d: F.coalesce(*[
+        F.when(d["form"] == i, F.date_format(d["day"], form)) for i, (_, form) in enumerate(_DATE_FORMS)])), F.lit(0))
 
 
 def _email(value: Column, key: Column) -> Column:
@@ -211,11 +223,12 @@ def replace_personal_values(docs: DataFrame, key: str, text_col: str = "text",
     found = F.when(text.rlike(HINT), F.transform(
         F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)),
         lambda value: F.struct(value.alias("old"), pseudonym(value, secret).alias("new"))))
-    marked = docs.withColumn("_found", found)
-    between = F.zip_with(F.split(text, PATTERN), "_found", lambda gap, value: F.concat(
+    name = free_name("_found", docs)
+    marked = docs.withColumn(name, found)
+    between = F.zip_with(F.split(text, PATTERN), name, lambda gap, value: F.concat(
         gap, F.coalesce(value["new"], value["old"], F.lit(""))))
-    replaced = marked.withColumn(text_col, F.when(F.size("_found") > 0, F.array_join(between, "")).otherwise(text))
+    replaced = marked.withColumn(text_col, F.when(F.size(name) > 0, F.array_join(between, "")).otherwise(text))
     if count_col:
         replaced = replaced.withColumn(count_col, F.coalesce(
-            F.size(F.filter("_found", lambda value: value["new"].isNotNull())), F.lit(0)))
-    return replaced.drop("_found")
+            F.size(F.filter(name, lambda value: value["new"].isNotNull())), F.lit(0)))
+    return replaced.drop(name)

@@ -7,6 +7,7 @@ embeddings, pages, labels and benchmark.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,12 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key from the setting ``spark.reelstat.pseudonymKey``; set your own for real data."""
-    return spark.conf.get("spark.reelstat.pseudonymKey", "no secret")
+    """The secret key from the setting ``spark.reelstat.pseudonymKey``.
+
+    Without it a random key is drawn, which nobody knows: values are linked
+    within this result, but not with those of other runs.
+    """
+    return spark.conf.get("spark.reelstat.pseudonymKey", None) or secrets.token_hex(16)
 
 
 def tokenizer_file() -> str:
@@ -76,7 +81,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages archived as WARC records with each payload stored once, as the archive gives them back."""
     path = work_dir(spark, "archive")
-    archive.write_archive(archive.page_records(spark.read.parquet(f"{root}/pages.parquet")), path)
+    archive.archive_pages(spark.read.parquet(f"{root}/pages.parquet"), path)
     records = archive.read_archive(spark, path)
     field = lambda name: archive.header_field(F.col("header"), name)
     return records.select(
