@@ -125,9 +125,12 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float | Non
     """Fit a model to the features of trusted positives and of unlabelled texts.
 
     ``prior`` is estimated on one half of both samples if it isn't given.
+    Without positives or without unlabelled texts nothing can be learnt, and
+    every text scores 0.5.
     """
     if not len(positive) or not len(unlabelled):
-        raise ValueError("both positives and unlabelled texts are needed")
+        n = _N_FEATURES
+        return QualityModel(np.zeros(n), np.ones(n), (np.zeros((n, 1)), np.zeros(1), np.zeros(1), np.zeros(1)), prior or 0.5)
     both = np.concatenate([positive, unlabelled])
     mean, scale = both.mean(0), both.std(0) + 1e-6
     p, u = (np.clip((x - mean) / scale, -8, 8) for x in (positive, unlabelled))
@@ -157,22 +160,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     Trusted positives are those that ``labels`` gives the label 1, unlabelled
     text is any; ``sample`` bounds both, chosen by hash. The class prior, if
-    not given, is the share of positives among the labelled documents, or
-    where only positives are labelled, ``estimate_prior``'s. Null ids, null
-    labels and labels without a document are ignored. A ValueError is raised
-    if no positive is left.
+    not given, is ``estimate_prior``'s: other labels than 1 are never used.
+    Null ids, null labels and labels without a document are ignored. If no
+    positive is left, every text scores 0.5.
     """
     may = F.lit(True) if learn_from is None else learn_from
     known = docs.where(may & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    said = labels.where(F.col(label_col).isNotNull()).select(
-        F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good"))
-    said = said.join(known.select("id"), "id", "left_semi").checkpoint()
-    good, n = said.agg(F.count_if("good"), F.count("*")).first()
-    if prior is None and 0 < good < n:
-        prior = good / n
+    good = labels.where(F.col(label_col) == 1).select(F.col(id_col).alias("id"))
     draw = F.xxhash64(F.lit(5), "id")
-    trusted = said.where("good").select("id").distinct().orderBy(draw).limit(sample)
+    trusted = good.join(known.select("id"), "id", "left_semi").distinct().orderBy(draw).limit(sample)
     share = min(1.0, sample / max(1, known.count()))
     unlabelled = known.where(F.pmod(draw, F.lit(1 << 30)) < int(share * (1 << 30)))
     # The sample bounds what is broadcast.
