@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.quality import null_check
 from reelstat.pipelines import datasets, jobs
+from reelstat.pipelines.compare import compare_runs
 from reelstat.pipelines.incremental import (
     LOADED_RATINGS_COLUMNS, MovieStatsTable, RatingFileLoader,
 )
@@ -598,3 +599,12 @@ def streaming_user_top3(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         user_top_movies_stream(stream_table(spark, root, "ratings"), f"{out}/top", f"{out}/checkpoint")
     return current_top_movies(spark, f"{out}/top", _t(spark, root).movies)
+
+
+def compare_job_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What the ratings job publishes differently with the ratings received from 2024 on."""
+    t, out = _t(spark, root), _work(spark, "compared_runs")
+    before = t.ratings.where(F.col("received_at") < F.timestamp_seconds(F.lit(1704067200)))
+    jobs.publish_ratings_datasets(spark, t.movies, before, t.users, f"{out}/earlier")
+    jobs.publish_ratings_datasets(spark, t.movies, t.ratings, t.users, f"{out}/later")
+    return compare_runs(spark, f"{out}/earlier", f"{out}/later", f"{out}/differences")

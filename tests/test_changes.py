@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.pipelines import jobs
+from reelstat.pipelines.compare import row_differences
 from reelstat.pipelines.erasure import UserErasure
 from reelstat.pipelines.monthly import MonthlyRatings
 from reelstat.sources.tables import TABLE_SCHEMAS
@@ -88,3 +89,12 @@ def test_delivery_rewrites_only_its_months(spark, scratch, step):
     rows = [tuple(r)[:4] for r in stored.table().collect()]
     assert sorted(rows, key=repr) == sorted(RATINGS + [(5, 5, 5, MARCH)] * 2, key=repr)
     assert stored.add(late.limit(0), "nothing") and stored.table().count() == 12
+
+
+def test_row_differences_count_copies(spark):
+    kind = "a int, b string, c double"
+    one = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, None, 0.1), (3, "y ", 1.0)], kind)
+    other = spark.createDataFrame([(1, "x", None)] * 3 + [(2, None, 0.1), (3, "y", 1.0)], kind)
+    got = {(tuple(r.row), r.removed, r.added) for r in row_differences(one, other.select("a", "b", "c")).collect()}
+    assert got == {((1, "x", None), 0, 1), ((3, "y ", 1.0), 1, 0), ((3, "y", 1.0), 0, 1)}
+    assert row_differences(one, one).count() == 0
