@@ -20,7 +20,11 @@ from reelstat.pipelines.incremental import (
     LOADED_RATINGS_COLUMNS, MovieStatsTable, RatingFileLoader,
 )
 from reelstat.pipelines.monthly import MonthlyRatings
-from reelstat.plans import activity, bias_model, catalogue, checks, films, genres, models, people, similarity
+from reelstat.pipelines.release import publish_anonymous_ratings
+from reelstat.pipelines.warehouse import RatingWarehouse
+from reelstat.plans import (
+    activity, bias_model, catalogue, checks, films, genres, known_history, models, people, recommendation_hits, similarity,
+)
 from reelstat.session import work_dir
 from reelstat.sources import landing
 from reelstat.sources.files import read_parquet
@@ -608,3 +612,27 @@ def compare_job_runs(spark: SparkSession, root: str) -> DataFrame:
     jobs.publish_ratings_datasets(spark, t.movies, before, t.users, f"{out}/earlier")
     jobs.publish_ratings_datasets(spark, t.movies, t.ratings, t.users, f"{out}/later")
     return compare_runs(spark, f"{out}/earlier", f"{out}/later", f"{out}/differences")
+
+
+def ratings_with_known_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid rating with what was known of its user and movie when it was made."""
+    return known_history.ratings_with_known_history(_t(spark, root).ratings)
+
+
+def recommendation_hits_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """How often users later rated a movie recommended to them, for similar and for popular movies."""
+    return recommendation_hits.recommendation_hits(_t(spark, root).ratings)
+
+
+def rating_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The ratings as a fact table with its dimensions, and rating volumes read from them."""
+    t = _t(spark, root)
+    warehouse = RatingWarehouse(spark, _work(spark, "warehouse"))
+    warehouse.load(t.movies, t.ratings, t.users)
+    return warehouse.volume_report()
+
+
+def anonymous_ratings_release(spark: SparkSession, root: str) -> DataFrame:
+    """The groups of users published with their ratings, each of at least five users."""
+    t = _t(spark, root)
+    return publish_anonymous_ratings(spark, t.users, t.ratings, _work(spark, "release"))
