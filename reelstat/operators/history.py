@@ -29,11 +29,14 @@ def totals_before(rows: DataFrame, key: str, asked_at: Column, known_at: Column,
     seconds = (rows.select(F.col(key), F.explode(F.array(
                    moment(asked_at, True, 0, number(0)), moment(known_at, False, 1, value))).alias("m"))
                .groupBy(key, "m.at").agg(F.bool_or("m.asked").alias("asked"), F.sum("m.n").alias("n"), F.sum("m.total").alias("total"))
-               .withColumn("bucket", F.floor(F.col("at") / F.lit(bucket_seconds))).repartition(key, "bucket"))
+               .withColumn("bucket", F.floor(F.col("at") / F.lit(bucket_seconds)))
+               .where("bucket IS NOT NULL").repartition(key, "bucket"))
     earlier = lambda name, window: F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), number(0))
     in_bucket, of_key = Window.partitionBy(key, "bucket").orderBy("at"), Window.partitionBy(key).orderBy("bucket")
     local = seconds.select(key, "bucket", "at", "asked", earlier("n", in_bucket).alias("n"), earlier("total", in_bucket).alias("total"))
-    carried = seconds.groupBy(key, "bucket").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select(
+    # With the same columns and filter, both branches share one scan and its shuffles.
+    known = lambda name: F.sum(F.when(F.col("asked").isNotNull() & F.col("at").isNotNull(), F.col(name))).alias(name)
+    carried = seconds.groupBy(key, "bucket").agg(known("n"), known("total")).select(
         key, "bucket", earlier("n", of_key).alias("n_before"), earlier("total", of_key).alias("total_before"))
     return local.where("asked").join(carried, [key, "bucket"]).select(
         key, F.col("at").alias("asked_at"), (F.col("n") + F.col("n_before")).alias("n"),
