@@ -274,6 +274,35 @@ def test_token_files_with_documents_across_files(spark, scratch):
     assert got == want
 
 
+@pytest.mark.parametrize("width, end", [(1, 0), (2, 0x0A0A), (2, 0xFFFF), (4, 0)])
+def test_token_files_are_read_in_splits(spark, scratch, width, end):
+    # Many ids share bytes with the end id, so that its bytes also stand where no token begins.
+    pick = np.random.default_rng(width)
+    near = np.array([0, 1, end, end, 10, 11, 13, end & 255, 255 << 8 * (width - 1)], np.uint64)
+    ids = near[pick.integers(0, len(near), 60_000)].astype(f"<u{width}")
+    ids[:4] = np.frombuffer(b"\xef\xbb\xbf\x01" * 4, f"<u{width}")[:4]  # begins like a text file with a byte order mark
+    ids[-1] = 10 << 8 * (width - 1)
+    for i, part in enumerate(np.split(ids, [40_000, 40_001, 40_002])):
+        part.tofile(f"{scratch}/{i}.bin")
+    ends = np.flatnonzero(ids == end)
+    starts = np.concatenate([[0], ends + 1])
+    want = [(i, a, b - a, b < len(ids)) for i, (a, b) in enumerate(zip(starts, [*ends, len(ids)])) if b < len(ids) or a < b]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
+    try:
+        got = token_files.document_lengths(spark, scratch, end, width, block=1000).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, got)) == want
+
+
+def test_token_files_that_end_within_a_token(spark, scratch):
+    with open(f"{scratch}/0.bin", "wb") as file:
+        file.write(b"abc")
+    with pytest.raises(Exception, match="ends within a token"):
+        token_files.document_lengths(spark, scratch, 0, 2).collect()
+
+
 def test_dates_are_linked_across_formats(spark):
     dates = ["1980-12-25", "25.12.1980", "12/25/1980", "25/12/1980", "1980-12-05", "05.12.1980", "12/05/1980"]
     rows = spark.createDataFrame([(" ".join(dates),)], "text string")
