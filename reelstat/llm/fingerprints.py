@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: A passage: 200 characters of a line and on to the end of the word, or what is left of the line.
 PASSAGE = r"[^\n]{200}[^\s]{0,1000}|[^\n]+"
+#: Texts of fewer characters also hold their short passages: 10 characters and on to the end of the word.
+SHORT_TEXT, SHORT_PASSAGE = 500, r"[^\n]{10}[^\s]{0,1000}|[^\n]+"
 #: Cells in each third of the sketch that is a text's fingerprint.
 FINGERPRINT_THIRD = 8
 #: Cells in each third for a digest of either text, in the first tables tried.
@@ -32,8 +34,14 @@ def _checked(high: Column) -> Column:
 
 
 def digests(text: Column) -> Column:
-    """The distinct passage digests of a text; none for null or empty text."""
-    passages = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0))
+    """The distinct passage digests of a text; none for null or empty text.
+
+    A short text has few passages, and an edit may touch them all, so it is
+    compared by its short passages as well.
+    """
+    text = F.coalesce(text, F.lit(""))
+    cut = lambda passage: F.regexp_extract_all(text, F.lit(passage), F.lit(0))
+    passages = F.when(F.char_length(text) < SHORT_TEXT, F.concat(cut(PASSAGE), cut(SHORT_PASSAGE))).otherwise(cut(PASSAGE))
     return F.array_distinct(F.transform(
         passages, lambda p: _checked(F.shiftrightunsigned(F.xxhash64(F.trim(p)), 16))))
 

@@ -274,6 +274,19 @@ def test_token_files_with_documents_across_files(spark, scratch):
     assert got == want
 
 
+def test_short_texts_with_a_new_end_stay_alike(spark):
+    words = [f"word{i}" for i in range(400)]
+    rows = []
+    for size in (5, 20, 60, 150, 400):
+        text = " ".join(words[:size])
+        kept = len(text) - len(text) // 3
+        rows.append((size, text, text[:kept] + "other things said here " * size))
+    pairs = spark.createDataFrame(rows, "id long, a string, b string").select(
+        "id", fingerprints.digests(F.col("a")).alias("one"), fingerprints.digests(F.substr("b", F.lit(1), F.length("a"))).alias("other"))
+    near = {r.id: r.likeness for r in fingerprints.likeness(pairs, ["id"]).collect()}
+    assert len(near) == 5 and min(near.values()) > 0.25
+
+
 @pytest.mark.parametrize("width, end", [(1, 0), (2, 0x0A0A), (2, 0xFFFF), (4, 0)])
 def test_token_files_are_read_in_splits(spark, scratch, width, end):
     # Many ids share bytes with the end id, so that its bytes also stand where no token begins.
