@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: A passage: 200 characters of a line and on to the end of the word, or what is left of the line.
 PASSAGE = r"[^\n]{200}[^\s]{0,1000}|[^\n]+"
 #: Texts of fewer characters also hold their short passages: 10 characters and on to the end of the word.
-SHORT_TEXT, SHORT_PASSAGE = 500, r"[^\n]{10}[^\s]{0,1000}|[^\n]+"
+SHORT_TEXT, SHORT_PASSAGE = 350, r"[^\n]{10}[^\s]{0,1000}|[^\n]+"
 #: Cells in each third of the sketch that is a text's fingerprint.
 FINGERPRINT_THIRD = 8
 #: Cells in each third for a digest of either text, in the first tables tried.

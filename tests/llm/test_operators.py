@@ -284,7 +284,8 @@ def test_short_texts_with_a_new_end_stay_alike(spark):
     pairs = spark.createDataFrame(rows, "id long, a string, b string").select(
         "id", fingerprints.digests(F.col("a")).alias("one"), fingerprints.digests(F.substr("b", F.lit(1), F.length("a"))).alias("other"))
     near = {r.id: r.likeness for r in fingerprints.likeness(pairs, ["id"]).collect()}
-    assert len(near) == 5 and min(near.values()) > 0.25
+    # Of five words, one piece of four is left in each text: 1 / 7.
+    assert len(near) == 5 and min(near.values()) > 0.14
 
 
 @pytest.mark.parametrize("width, end", [(1, 0), (2, 0x0A0A), (2, 0xFFFF), (4, 0)])
