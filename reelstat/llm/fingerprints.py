@@ -7,6 +7,10 @@ recovers their digests: a cell with a single digest gives it away, and its
 removal from the other thirds uncovers more. If digests are left that can't be
 peeled, the two texts are sketched again in tables of twice the size.
 
+A fingerprint is such a table in writing. Its size follows from the number of
+passages, so texts of similar length have tables that subtract as they are,
+and stored fingerprints can be compared without their texts.
+
 Cells are rows that stay in the partition of their text, so that each step is
 one aggregation without a shuffle.
 """
@@ -20,10 +24,8 @@ from pyspark.sql import functions as F
 PASSAGE = r"[^\n]{200}[^\s]{0,1000}|[^\n]+"
 #: Texts of fewer characters also hold their short passages: 10 characters and on to the end of the word.
 SHORT_TEXT, SHORT_PASSAGE = 350, r"[^\n]{10}[^\s]{0,1000}|[^\n]+"
-#: Cells in each third of the sketch that is a text's fingerprint.
-FINGERPRINT_THIRD = 8
-#: Cells in each third for a digest of either text, in the first tables tried.
-FIRST_LOAD = 0.75
+#: Fewest cells in each third of a fingerprint.
+LEAST_THIRD = 32
 #: Times that each third is peeled before a table counts as failed.
 ROUNDS = 4
 
@@ -46,6 +48,15 @@ def digests(text: Column) -> Column:
         passages, lambda p: _checked(F.shiftrightunsigned(F.xxhash64(F.trim(p)), 16))))
 
 
+def _third(digests: str) -> Column:
+    """Cells in each third of a text's table: a power of two, two to four times its digests.
+
+    Cells without a digest take no room, so wide tables cost little and rarely fail.
+    """
+    bits = F.length(F.bin(F.size(digests)))
+    return F.greatest(F.lit(LEAST_THIRD), F.pow(F.lit(2), bits + 1).cast("int"))
+
+
 def _cell(digest: Column, part: int, third: Column) -> Column:
     """The digest's cell in one third of a table."""
     return F.pmod(F.xxhash64(digest, third, F.lit(part)), third)
@@ -96,12 +107,13 @@ def differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
     ``pairs`` has the keys, which name a pair, and the digests of its texts as
     ``one`` and ``other``. Rows with the same keys must not repeat. Pairs of
-    equal texts have no rows in the result. Pairs whose tables fail go on to
-    larger ones until none is left; each attempt is checkpointed.
+    equal texts have no rows in the result. The first tables are those of the
+    texts' fingerprints, both in the larger one's size. Pairs whose tables fail
+    go on to larger ones until none is left; each attempt is checkpointed.
     """
-    found, left, load = None, pairs.repartition(keys[0]), FIRST_LOAD
+    found, left, growth = None, pairs.repartition(keys[0]), 1
     while True:
-        third = F.greatest(F.lit(3), F.ceil((F.size("one") + F.size("other")) * load)).cast("int")
+        third = F.greatest(_third("one"), _third("other")) * growth
         side = lambda name, n: F.transform(name, lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n")))
         members = left.select(*keys, third.alias("third"), F.explode(
             F.concat(side("one", 1), side("other", -1))).alias("m")).select(*keys, "third", "m.digest", "m.n")
@@ -111,7 +123,13 @@ def differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
         found = good if found is None else found.unionByName(good)
         if failed.isEmpty():
             return found
-        left, load = pairs.join(failed, keys, "left_semi").repartition(keys[0]), load * 2
+        left, growth = pairs.join(failed, keys, "left_semi").repartition(keys[0]), growth * 2
+
+
+def _share(total: Column, apart: Column) -> Column:
+    """The share of all passages that both texts have, from their numbers added up and those that differ."""
+    apart = F.coalesce(apart, F.lit(0))
+    return F.when(total == 0, F.lit(1.0)).otherwise((total - apart) / (total + apart))
 
 
 def likeness(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -120,22 +138,37 @@ def likeness(pairs: DataFrame, keys: list[str]) -> DataFrame:
     It is 1 for equal texts and for two without passages.
     """
     apart = differing(pairs, keys).groupBy(*keys).agg(F.count("*").alias("apart"))
-    total, apart_n = F.size("one") + F.size("other"), F.coalesce("apart", F.lit(0))
-    return pairs.join(apart, keys, "left").select(*keys, F.when(total == 0, F.lit(1.0)).otherwise(
-        (total - apart_n) / (total + apart_n)).alias("likeness"))
+    sizes = pairs.select(*keys, (F.size("one") + F.size("other")).alias("total"))
+    return sizes.join(apart, keys, "left").select(*keys, _share(F.col("total"), F.col("apart")).alias("likeness"))
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: ``fingerprint``, the sketch of its ``digests``.
 
-    It lists the cells in use as part, cell, n and x in hexadecimal, separated
-    by spaces, and is empty for a text without passages. Equal texts have
-    equal fingerprints.
+    It begins with the number of cells in each third and lists those in use as
+    part, cell, n and x in hexadecimal, separated by spaces. Equal texts have
+    equal fingerprints. Texts without passages have no row.
     """
     members = texts.repartition(keys[0]).select(
-        *keys, F.lit(FINGERPRINT_THIRD).alias("third"), F.explode("digests").alias("digest"), F.lit(1).alias("n"))
+        *keys, _third("digests").alias("third"), F.explode("digests").alias("digest"), F.lit(1).alias("n"))
     cell = F.concat_ws(".", F.col("part"), F.col("cell"), F.lower(F.hex("n")), F.lower(F.hex("x")))
-    joined = sketch(members, keys).groupBy(*keys).agg(
-        F.array_join(F.array_sort(F.collect_list(cell)), " ").alias("fingerprint"))
-    return texts.select(*keys).join(joined, keys, "left").select(
-        *keys, F.coalesce("fingerprint", F.lit("")).alias("fingerprint"))
+    return sketch(members, keys).groupBy(*keys).agg(F.concat_ws(
+        " ", F.max("third"), F.array_sort(F.collect_list(cell))).alias("fingerprint"))
+
+
+def digests_of(prints: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: ``digests``, peeled from its ``fingerprint``.
+
+    They are null for the very few fingerprints that can't be peeled, and
+    empty for null and empty ones. Keys must not repeat.
+    """
+    words = prints.repartition(keys[0]).select(*keys, F.split("fingerprint", " ").alias("words"))
+    cells = words.select(*keys, F.get("words", F.lit(0)).cast("int").alias("third"), F.explode(
+        F.slice("words", F.lit(2), F.size("words"))).alias("cell")).withColumn("cell", F.split("cell", "[.]"))
+    number = lambda at: F.conv(F.get("cell", F.lit(at)), 16, -10).cast("long")
+    cells = cells.select(*keys, "third", F.get("cell", F.lit(0)).cast("int").alias("part"),
+                         number(2).alias("n"), number(3).alias("x"), F.get("cell", F.lit(1)).cast("long").alias("cell"))
+    peeled = peel(cells, keys).groupBy(*keys).agg(
+        F.min("part").alias("least"), F.array_sort(F.collect_list("x")).alias("found"))
+    return prints.select(*keys).join(peeled, keys, "left").select(*keys, F.when(
+        F.col("least").isNull(), F.array().cast("array<long>")).when(F.col("least") == 3, F.col("found")).alias("digests"))

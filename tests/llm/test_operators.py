@@ -111,6 +111,17 @@ def test_differing_passages_are_recovered(spark):
     assert all(near[i] == pytest.approx(len(a & b) / len(a | b) if a | b else 1) for i, (a, b) in enumerate(sets))
 
 
+def test_fingerprints_give_their_digests_back(spark):
+    texts = {i: "\n".join(f"line {j}" for j in range(i * i)) for i in range(25)} | {-1: None, -2: ""}
+    rows = spark.createDataFrame([*texts.items()], "id long, text string").select(
+        "id", fingerprints.digests(F.col("text")).alias("digests"))
+    want = {r.id: sorted(r.digests) for r in rows.collect()}
+    prints = fingerprints.fingerprints(rows, ["id"])
+    assert {r.id for r in prints.collect()} == {i for i, digests in want.items() if digests}
+    stored = rows.select("id").join(prints, "id", "left").checkpoint()
+    assert {r.id: r.digests for r in fingerprints.digests_of(stored, ["id"]).collect()} == want
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = ("card 4539-1488-0343-6467, call (212) 555-0143 or 212-555-0143; 10.0.0.255 on 2020-02-29, "
             "mail ana.b7@x.org. Not valid: 4539148803436468, 300.1.1.1, 2021-02-29")
