@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reelstat.llm.components import components
 from reelstat.llm.words import mix, shingle_sets
@@ -76,20 +75,26 @@ def _sketch(words: int, side: int):
 
 
 def _meetings(sketches: DataFrame) -> DataFrame:
-    """Distinct (hub, id): ids that share a table, under the smallest id of that table."""
+    """Distinct (hub, id): ids that share a table, under the smallest id of that table.
+
+    A template's texts share their keys. Keys are therefore counted with
+    partial sums, and each result is a checkpointed table of its own, which
+    lets Spark split the joins at frequent keys.
+    """
     one = sketches.select("id", F.explode(F.concat(
         F.transform("left", lambda key, i: F.struct(i.alias("slot"), key.alias("key"))),
         F.transform("right", lambda key, i: F.struct((-1 - i).alias("slot"), key.alias("key"))),
     )).alias("side")).select("id", "side.slot", "side.key")
     # Tables are formed only for texts that meet another one on both sides.
-    shared = one.withColumn("n", F.count("*").over(Window.partitionBy("slot", "key"))).where("n > 1")
-    sides = shared.groupBy("id").agg(
+    met = one.groupBy("slot", "key").count().where("count > 1").drop("count").checkpoint()
+    sides = one.join(met, ["slot", "key"], "left_semi").groupBy("id").agg(
         F.collect_list(F.when(F.col("slot") >= 0, F.struct("slot", "key"))).alias("left"),
-        F.collect_list(F.when(F.col("slot") < 0, F.struct("slot", "key"))).alias("right"))
+        F.collect_list(F.when(F.col("slot") < 0, F.struct("slot", "key"))).alias("right")).checkpoint()
     tables = sides.select("id", "right", F.explode("left").alias("l")).select(
         "id", "l", F.explode("right").alias("r")).select("id", F.xxhash64("l", "r").alias("key"))
-    hubs = tables.withColumn("hub", F.min("id").over(Window.partitionBy("key")))
-    return hubs.where("hub < id").select("hub", "id").distinct()
+    hubs = tables.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where(
+        "n > 1").drop("n").checkpoint()
+    return tables.join(hubs, "key").where("hub < id").select("hub", "id").distinct()
 
 
 def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +199,7 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, percent: int) -> D
 
     sized = meetings.join(sketches.select("id", "n_shingles"), "id")
     blocks = sized.groupBy("hub").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")).checkpoint()
     members = meetings.join(blocks, "hub").select(
         "hub", "blocks", "id", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
     hubs = blocks.select("hub", "blocks", F.col("hub").alias("id"),
@@ -208,7 +213,8 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, percent: int) -> D
     # in groups of bounded size, too: a comparison holds one block and one group.
     several = labelled.join(blocks.where("blocks > 1"), "hub").where("id <> hub")
     apart = several.where("root <> hub")
-    groups = apart.groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("groups"))
+    groups = apart.groupBy("hub").agg(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("groups")).checkpoint()
     visitors = apart.join(groups, "hub").select(
         "hub", "id", "root", F.lit(True).alias("visitor"),
         F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1),
