@@ -207,3 +207,22 @@ def test_large_ids_get_dense_indexes(spark):
     items = {r.movie_id: r.item for r in got}
     assert sorted(users.values()) == [0, 1, 2] and users[3] == 0
     assert sorted(set(items.values())) == [0, 1] and items[5] == 0
+
+
+def test_only_the_best_offers_are_kept_for_each_rater(spark, monkeypatch):
+    from reelstat.plans import models
+    # Made-up ratings: everybody knows 8 of 16 movies, so 8 are new to each.
+    ratings = spark.createDataFrame([(u, (u + i) % 16, 1 + (u * i) % 5) for u in range(64) for i in range(8)],
+                                    "user_id long, movie_id long, rating int")
+    movies, kept, fill = spark.range(16).withColumnRenamed("id", "movie_id"), [], models._popular_unrated
+
+    def watched(raters, popular, seen, found, n):
+        kept.extend(r["count"] for r in found.groupBy("user_id").count().collect())
+        return fill(raters, popular, seen, found, n)
+
+    monkeypatch.setattr(models, "_popular_unrated", watched)
+    got = models.top_recommendations(ratings, movies, 3).toPandas()
+    assert kept and max(kept) == 3
+    assert (got.groupby("user_id").size() == 3).all() and got.user_id.nunique() == 64
+    rated = set(ratings.select("user_id", "movie_id").toPandas().itertuples(index=False, name=None))
+    assert not rated & set(got[["user_id", "movie_id"]].itertuples(index=False, name=None))
