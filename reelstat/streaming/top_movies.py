@@ -16,6 +16,9 @@ from reelstat.streaming.jobs import finish, latest_versions, start, versioned_wr
 TOP_SCHEMA = "user_id BIGINT, rating_number INT, movie_id BIGINT, rating INT"
 # Nulls travel as flags, since pandas would turn integers next to them into floating point.
 _USER, _PLACE = ["no_user", "user"], ["unrated", "rating", "no_movie", "movie"]
+_HELD = [*_USER, *_PLACE]
+# Groups of users that share one state. A checkpoint is bound to their number.
+USER_GROUPS = 2048
 
 
 def best_rows(rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -30,27 +33,30 @@ def user_top_movies_stream(ratings: DataFrame, sink_path: str, checkpoint: str,
     The result is that of ranking all ratings at once, however they are split
     into batches: a rating of any age can still enter, and repeated rows each
     take a place. Tasks cut their rows to ``k`` per user before the shuffle, so
-    a very active user doesn't burden one task. Read it with
+    a very active user doesn't burden one task. Many users share a state, since
+    a call for each of them would take most of the time. Read it with
     :func:`current_top_movies`, also while the stream runs.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield best_rows(batch, k)
 
-    def update(user: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = pd.DataFrame(dict(zip(_PLACE, state.get, strict=True))) if state.exists else None
-        rows = pd.concat([*batches, *([] if before is None else [before.assign(no_user=user[0], user=user[1])])])
-        best = best_rows(rows, k).reset_index(drop=True)
-        if before is None or not best[_PLACE].equals(before):
-            state.update(tuple(best[name].tolist() for name in _PLACE))
-            yield best.assign(number=range(1, len(best) + 1))[[*_USER, "number", *_PLACE]]
+    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = [pd.DataFrame(dict(zip(_HELD, state.get, strict=True))).assign(new=False)] if state.exists else []
+        # Of equal rows, those held already come first, so repeats that change nothing aren't written.
+        best = best_rows(pd.concat([*held, *(batch[_HELD].assign(new=True) for batch in batches)], ignore_index=True), k)
+        if best["new"].any():
+            state.update(tuple(best[name].tolist() for name in _HELD))
+            users = best.groupby(_USER, sort=False)
+            yield best.assign(number=users.cumcount() + 1)[users["new"].transform("any")][[*_USER, "number", *_PLACE]]
 
     kinds = "no_user BOOLEAN, user BIGINT, {}unrated BOOLEAN, rating INT, no_movie BOOLEAN, movie BIGINT"
     flagged = ratings.select(*[c for name, flag, value in (
         ("user_id", "no_user", "user"), ("rating", "unrated", "rating"), ("movie_id", "no_movie", "movie"))
         for c in (F.isnull(name).alias(flag), F.coalesce(name, F.lit(0)).alias(value))])
-    top = flagged.mapInPandas(cut, flagged.schema).groupBy(*_USER).applyInPandasWithState(
-        update, kinds.format("number INT, "), "unrated ARRAY<BOOLEAN>, rating ARRAY<INT>, no_movie ARRAY<BOOLEAN>, movie ARRAY<BIGINT>",
+    group = F.pmod(F.hash(*_USER), F.lit(USER_GROUPS))
+    top = flagged.mapInPandas(cut, flagged.schema).withColumn("users", group).groupBy("users").applyInPandasWithState(
+        update, kinds.format("number INT, "), "no_user ARRAY<BOOLEAN>, user ARRAY<BIGINT>, unrated ARRAY<BOOLEAN>, rating ARRAY<INT>, no_movie ARRAY<BOOLEAN>, movie ARRAY<BIGINT>",
         "update", GroupStateTimeout.NoTimeout)
     value = lambda flag, name: F.when(~F.col(flag), F.col(name))
     rows = top.select(value("no_user", "user").alias("user_id"), F.col("number").alias("rating_number"),

@@ -160,3 +160,14 @@ def test_top_movies_do_not_depend_on_batches_or_restarts(spark, scratch):
         so_far = _with_ts(spark, sum((rows[:5], rows[5:9], rows[9:])[:i + 1], []))
         assert sorted(map(repr, current_top_movies(spark, sink, movies).collect())) == sorted(
             map(repr, user_top_movies(movies, so_far, 3).collect()))
+
+
+def test_top_movies_of_many_users_share_states(spark, scratch):
+    from reelstat.streaming.top_movies import USER_GROUPS, current_top_movies, user_top_movies_stream
+    landing, sink, users = os.path.join(scratch, "landing"), os.path.join(scratch, "top"), USER_GROUPS + 500
+    ratings = spark.range(users).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("movie_id"), F.lit(4).alias("rating"))
+    ratings.write.parquet(landing)
+    done = user_top_movies_stream(spark.readStream.schema(ratings.schema).parquet(landing), sink, f"{sink}-ckpt")
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in done.recentProgress) <= USER_GROUPS
+    movies = spark.createDataFrame([(1, "One")], "movie_id long, title string")
+    assert current_top_movies(spark, sink, movies).count() == users
