@@ -17,6 +17,9 @@ from reelstat.plans.catalogue import rated
 from reelstat.plans.checks import RATING_COLUMNS, valid_rating
 from reelstat.plans.people import normalized_gender, valid_age
 
+# Ratings whose daily counts one task fans out to windows.
+ROWS_PER_TASK = 500_000
+
 
 def window_rating_stats(ratings: DataFrame) -> DataFrame:
     """Every ratings row with its movie's min, max and mean rating (null
@@ -228,13 +231,15 @@ def sliding_trending_movies(ratings: DataFrame, days: int = 7, n: int = 10) -> D
     """Top ``n`` movies by rows in every ``days``-day window starting at each
     UTC midnight.
 
-    Rows are first counted per (day, movie); only those daily counts are
-    fanned out to the ``days`` windows that contain the day, then summed and
-    ranked with a per-window limit.
+    Rows are first counted per (day, movie). Each movie's daily counts then
+    meet in one of as many tasks as the number of rows asks for. Only there
+    are they fanned out to the ``days`` windows that contain the day, summed
+    and ranked with a per-window limit.
     """
+    parts = ratings.count() // ROWS_PER_TASK + 1
     daily = (ratings.where(F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull())
              .groupBy(day_start(F.col("rated_at")).alias("_day"), "movie_id")
-             .agg(F.count(F.lit(1)).alias("_n")))
+             .agg(F.count(F.lit(1)).alias("_n")).repartition(parts, "movie_id"))
     offsets = F.sequence(F.lit(0), F.lit(days - 1))
     windows = (daily.select("movie_id", "_n", F.explode(offsets).alias("_k"), "_day")
                .select("movie_id", "_n",

@@ -79,3 +79,11 @@ def test_sessions_scan_and_shuffle_the_ratings_once(spark, root):
     plan = final_plan(queries.user_sessions(spark, root))
     assert "ReusedExchange" in plan and plan.count("REPARTITION_BY_COL") == 1
     assert plan.count("ReadSchema") == 1
+
+
+def test_daily_counts_are_fanned_out_after_the_shuffle(spark):
+    # Shuffled by window and movie, each count would travel seven times.
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        queries.sliding_trending_movies(spark, f"{data_dir()}/sf0.001").explain()
+    assert not re.search(r"hashpartitioning\(window_start#\w+, movie_id#", text.getvalue())
