@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.sequences import DEFAULT_BUCKET_SECONDS
 
+# A key with more rows is not left to one task.
+ROWS_PER_KEY = 1_000_000
+
 
 def totals_before(rows: DataFrame, key: str, asked_at: Column, known_at: Column, value: Column,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -41,3 +44,31 @@ def totals_before(rows: DataFrame, key: str, asked_at: Column, known_at: Column,
     return local.where("asked").join(carried, [key, "bucket"]).select(
         key, F.col("at").alias("asked_at"), (F.col("n") + F.col("n_before")).alias("n"),
         (F.col("total") + F.col("total_before")).alias("total"))
+
+
+def with_totals_before(rows: DataFrame, key: str, asked_at: str, known_at: str, value: str,
+                       n: str, total: str, rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
+    """``rows`` with ``n`` and ``total`` of ``totals_before`` as further columns.
+
+    A row is shuffled with its other columns and once more as what becomes
+    known, so nothing is joined to it afterwards. Only keys with more than
+    ``rows_per_key`` rows, of which there are few, get their totals by time bucket.
+    """
+    keys = [r[0] for r in rows.groupBy(key).count().where(F.col("count") > rows_per_key).select(key).collect()]
+    frequent = F.col(key).isin(keys)
+    others = [c for c in rows.columns if c != key]
+    moment = lambda at, known, row: F.struct(
+        F.col(at).cast("bigint").alias("at"), known.cast("bigint").alias("known"), row.alias("row"))
+    row = F.struct(*others)
+    kind = rows.select(row.alias("row")).schema["row"].dataType
+    before = Window.partitionBy(key).orderBy("m.at").rangeBetween(Window.unboundedPreceding, -1)
+    few = (rows.where(~frequent)
+           .select(key, F.explode(F.array(moment(asked_at, F.lit(None), row), moment(known_at, F.col(value), F.lit(None).cast(kind)))).alias("m"))
+           .select(key, "m.row", F.count("m.known").over(before).alias(n), F.coalesce(F.sum("m.known").over(before), F.lit(0)).alias(total))
+           .where("row IS NOT NULL").select(key, "row.*", n, total))
+    if not keys:
+        return few.select(*rows.columns, n, total)
+    many = rows.where(frequent)
+    known = totals_before(many, key, F.col(asked_at), F.col(known_at), F.col(value)).select(
+        key, F.col("asked_at").alias(asked_at), F.col("n").alias(n), F.col("total").alias(total))
+    return few.select(*rows.columns, n, total).unionByName(many.join(known, [key, asked_at]))

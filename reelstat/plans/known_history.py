@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.operators.history import totals_before
+from reelstat.operators.history import with_totals_before
 from reelstat.plans.models import valid_ratings
 
 
@@ -17,14 +17,9 @@ def ratings_with_known_history(ratings: DataFrame) -> DataFrame:
     that a predictor trained on the result learns nothing from the future. A
     user or movie without any has 0 ratings and a null mean.
     """
-    rows = valid_ratings(ratings).where("rated_at IS NOT NULL")
-    known_at = F.greatest("rated_at", F.unix_seconds("received_at"))
-
-    def history(key: str, name: str) -> DataFrame:
-        return totals_before(rows, key, F.col("rated_at"), known_at, F.col("rating")).select(
-            key, F.col("asked_at").alias("rated_at"), F.col("n").alias(f"{name}_ratings"),
-            F.try_divide("total", "n").alias(f"{name}_avg"))
-
-    return (rows.join(history("user_id", "user"), ["user_id", "rated_at"])
-            .join(history("movie_id", "movie"), ["movie_id", "rated_at"])
-            .select("user_id", "movie_id", "rated_at", "rating", "user_ratings", "user_avg", "movie_ratings", "movie_avg"))
+    rows = valid_ratings(ratings).where("rated_at IS NOT NULL").select(
+        "user_id", "movie_id", "rated_at", "rating", F.greatest("rated_at", F.unix_seconds("received_at")).alias("known_at"))
+    for key, name in (("user_id", "user"), ("movie_id", "movie")):
+        rows = with_totals_before(rows, key, "rated_at", "known_at", "rating", f"{name}_ratings", f"{name}_total")
+    average = lambda name: F.try_divide(f"{name}_total", f"{name}_ratings").alias(f"{name}_avg")
+    return rows.select("user_id", "movie_id", "rated_at", "rating", "user_ratings", average("user"), "movie_ratings", average("movie"))

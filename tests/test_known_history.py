@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from reelstat.operators.history import with_totals_before
 from reelstat.plans.known_history import ratings_with_known_history
 from reelstat.sources.tables import TABLE_SCHEMAS
 from tests.compare import normalized
@@ -60,3 +61,17 @@ def test_later_knowledge_changes_no_earlier_row(spark):
 
 def test_no_ratings(spark):
     assert ratings_with_known_history(_frame(spark, [])).count() == 0
+
+
+def test_rows_are_not_joined_to_their_history(spark):
+    result = ratings_with_known_history(_frame(spark, [(1, 10, 4, 100, 100), (1, 11, 3, 7300, 7300)]))
+    assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_frequent_keys_have_the_same_totals(spark):
+    pick = random.Random(7)
+    rows = spark.createDataFrame([(pick.choice([1, 1, 1, 2]), i, at := pick.randrange(20_000), at + pick.choice([0, 900]), i % 5)
+                                  for i in range(120)], "k long, i long, at long, known long, v int")
+    totals = [normalized(with_totals_before(rows, "k", "at", "known", "v", "n", "total", most).select(
+        "i", "k", "n", "total").collect()) for most in (0, 60, 1000)]
+    assert totals[0] == totals[1] == totals[2]
