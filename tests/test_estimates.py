@@ -198,6 +198,16 @@ def test_taste_clusters_separate_opposite_tastes(spark):
     assert got[1] != got[11]
 
 
+def test_a_rater_has_one_profile_of_all_genres(spark):
+    from reelstat.plans import models
+    # Made-up ratings: movie 1 is a drama and a comedy, movie 2 a drama, movie 3 has no genre.
+    ratings = spark.createDataFrame([(1, 1, 5), (1, 2, 2), (1, 2, 2), (1, 3, 3), (2, 3, 4), (3, 1, 9), (None, 1, 5)],
+                                    "user_id BIGINT, movie_id BIGINT, rating INT")
+    genres = spark.createDataFrame([(1, "drama"), (1, "comedy"), (2, "drama")], "movie_id BIGINT, genre STRING")
+    got = {r.user_id: r.profile for r in models.genre_profiles(ratings, genres, ["comedy", "drama", "war"]).collect()}
+    assert got == {1: [0.25, 2.0, 0.75, 0.0, 0.0, 0.0], 2: [0.0] * 6, 3: [0.0] * 6}
+
+
 def test_large_ids_get_dense_indexes(spark):
     from reelstat.plans.models import with_int_ids
     x = spark.createDataFrame([(10 ** 12, 5, 1.0), (10 ** 12 + 7, 2 ** 40, 2.0), (3, 5, 3.0)],
