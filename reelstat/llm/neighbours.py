@@ -39,9 +39,9 @@ class Router:
 def _nearest(queries: np.ndarray, vectors: np.ndarray, k: int, own: np.ndarray) -> np.ndarray:
     """Places of the k nearest vectors of each query, but for its own place."""
     found = []
-    for i in range(0, len(queries), 1024):
-        scores = queries[i:i + 1024] @ vectors.T
-        scores[np.arange(len(scores)), own[i:i + 1024]] = -np.inf
+    for i in range(0, len(queries), 256):
+        scores = queries[i:i + 256] @ vectors.T
+        scores[np.arange(len(scores)), own[i:i + 256]] = -np.inf
         found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
     return np.concatenate(found)
 
@@ -119,18 +119,22 @@ def _vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _best(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    """The k nearest of the vectors for each query, ties to smaller ids."""
+    """The k nearest of the vectors for each query that score its ``least`` or more, ties to smaller ids."""
     query_ids, ids = queries.column("id").to_numpy(), vectors.column("id").to_numpy()
     found = [(query_ids[:0], ids[:0], np.zeros(0))]
     if len(query_ids) and len(ids):
         q, x = _vectors(queries.column("vector")), _vectors(vectors.column("vector"))
+        wanted = queries.column("least").to_numpy()
         for i in range(0, len(q), 256):
             scores = q[i:i + 256] @ x.T
             scores[query_ids[i:i + 256, None] == ids] = -np.inf
             least = np.partition(scores, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(scores), -1e300)
+            least = np.maximum(least, wanted[i:i + 256])
             # Scores from matrix products may differ in their last bits; near the limit all are kept.
             a, b = np.nonzero(scores >= np.maximum(least - 1e-9 * np.abs(least), -1e300)[:, None])
             exact = (q[i + a] * x[b]).sum(axis=1)
+            enough = exact >= wanted[i + a]
+            a, b, exact = a[enough], b[enough], exact[enough]
             order = np.lexsort((ids[b], -exact, a))
             a, b, exact = a[order], b[order], exact[order]
             first = np.arange(len(a)) - np.searchsorted(a, a) < k
@@ -183,19 +187,34 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
 
     def dealt(frame: DataFrame, n: int) -> DataFrame:
         schema = f"id long, vector {dict(frame.dtypes)['vector']}, parts array<int>"
-        return frame.mapInArrow(routed(n), schema).select("id", "vector", F.explode("parts").alias("part")).checkpoint()
+        return frame.mapInArrow(routed(n), schema).select(
+            "id", "vector", F.posexplode("parts").alias("place", "part")).checkpoint()
 
     stored, asking = dealt(rows, 1), dealt(asked, router.probes)
     blocks = lambda frame, most, name: frame.groupBy("part").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
-    grid = blocks(stored, BLOCK_VECTORS, "rows").join(blocks(asking, BLOCK_QUERIES, "columns"), "part")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    left = asking.join(grid, "part").withColumn("column", own("columns")).withColumn("row", every("rows"))
-    right = stored.join(grid, "part").withColumn("row", own("rows")).withColumn("column", every("columns"))
     key = ["part", "row", "column"]
-    found = left.select(*key, "id", "vector").groupBy(*key).cogroup(
-        right.select(*key, "id", "vector").groupBy(*key)).applyInArrow(
-        lambda q, v: _best(q, v, k), "query long, near long, score double")
+
+    def search(asking: DataFrame) -> DataFrame:
+        grid = blocks(stored, BLOCK_VECTORS, "rows").join(blocks(asking, BLOCK_QUERIES, "columns"), "part")
+        left = asking.join(grid, "part").withColumn("column", own("columns")).withColumn("row", every("rows"))
+        right = stored.join(grid, "part").withColumn("row", own("rows")).withColumn("column", every("columns"))
+        return left.select(*key, "id", "vector", "least").groupBy(*key).cogroup(
+            right.select(*key, "id", "vector").groupBy(*key)).applyInArrow(
+            lambda q, v: _best(q, v, k), "query long, near long, score double")
+
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "near"))
-    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select(
+    found, first = None, 0
+    while first < router.probes:
+        after = max(1, 4 * first)
+        now = asking.where(F.col("place").between(first, after - 1))
+        if found is None:
+            new = search(now.withColumn("least", F.lit(-1e300)))
+        else:
+            last = found.where(F.col("rank") == k).select(F.col("query").alias("id"), F.col("score").alias("least"))
+            now = now.join(last, "id", "left").withColumn("least", F.coalesce("least", F.lit(-1e300)))
+            new = found.drop("rank").unionByName(search(now))
+        found, first = new.distinct().withColumn("rank", rank).where(F.col("rank") <= k).checkpoint(), after
+    return found.select(
         F.col("query").alias("query_id"), F.col("rank").cast("int").alias("rank"), F.col("near").alias(id_col), "score")

@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
@@ -265,6 +266,16 @@ def test_nearest_vectors_recall(spark):
     assert found.query_id.nunique() == 300 and hits / 6000 >= 0.9
 
 
+def test_later_parts_return_only_better_neighbours():
+    x = np.random.default_rng(4).normal(size=(200, 8))
+    vectors = pa.table({"id": np.arange(200), "vector": list(x)})
+    scores = np.sort((x[0] * x[2:]).sum(axis=1))
+    asked = pa.table({"id": [0, 1], "vector": list(x[:2]), "least": [scores[-3], 1e300]})
+    found = neighbours._best(asked, vectors.slice(2), 20)
+    assert found["query"].to_pylist() == [0, 0, 0]
+    assert found["score"].to_numpy() == pytest.approx(scores[:-4:-1])
+
+
 def test_repeated_vectors_take_no_places(spark):
     x = np.random.default_rng(8).normal(size=(300, 8))
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
