@@ -242,6 +242,56 @@ def test_language_model_counts_and_order(docs):
         assert np.isfinite(rows[i].score) and rows[i].score < 0
 
 
+def test_language_model_knows_which_word_follows_which(spark):
+    # Made-up words: each is followed by the next one of its ring.
+    ring = [f"w{i}" for i in range(40)]
+    follow = lambda at, by: " ".join(ring[(at + by * i) % 40] for i in range(20))
+    docs = spark.createDataFrame([(i, follow(i, 1)) for i in range(200)] + [(1000 + i, follow(i, 1)) for i in range(5)]
+                                 + [(2000 + i, follow(i, 7)) for i in range(5)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    for i in range(5):
+        assert rows[1000 + i].base_score == pytest.approx(rows[2000 + i].base_score, rel=0.01)
+        assert rows[1000 + i].score > rows[2000 + i].score + 10 and rows[1000 + i].score > rows[1000 + i].base_score
+
+
+def test_language_model_without_words_or_training(spark):
+    docs = spark.createDataFrame([("a", None), (None, ""), ("b", "x y")], "doc_id string, text string")
+    for learn_from in (F.lit(False), F.col("doc_id") == "a"):
+        rows = language_model.score_texts(docs, learn_from).collect()
+        assert sorted(r.n_tokens for r in rows) == [1, 1, 3] and all(np.isfinite(r.score) for r in rows)
+
+
+def test_customers_are_seated_one_after_another():
+    pick = np.random.default_rng(4)
+    base, pull, discount, tables = 0.3, 5.0, 0.6, np.ones(20_000)
+    for seated in range(1, 12):
+        new = (pull + discount * tables) * base
+        tables += pick.random(len(tables)) < new / (seated - discount * tables + new)
+    drawn = language_model.seat(np.full(20_000, 12), np.full(20_000, base), pull, discount, pick)
+    assert np.bincount(drawn, minlength=13) / 20_000 == pytest.approx(
+        np.bincount(tables.astype(int), minlength=13) / 20_000, abs=0.02)
+
+
+def test_texts_are_read_in_order():
+    pick = np.random.default_rng(2)
+    size = np.array([300, 1, 80])
+    words, shared = pick.integers(0, 9, 381).astype(np.uint64), pick.random(381) / 9
+    strength, discount = language_model.TEXT_CONCENTRATION, language_model.TEXT_DISCOUNT
+    scores, at = [], 0
+    for n in size:
+        score, seen, laid = 0.0, collections.Counter(), collections.Counter()
+        for i in range(n):
+            w, luck = words[at], language_model.mix(words[at:at + 1] + language_model.mix(np.array([i + 1], np.uint64)))[0] / 2.0**64
+            new = (strength + discount * laid.total()) * shared[at]
+            chance = new + seen[w] - discount * laid[w]
+            score += np.log10(chance / (strength + i))
+            laid[w] += not seen[w] or luck * chance < new
+            seen[w] += 1
+            at += 1
+        scores.append(score)
+    assert language_model._seated_text(words, size, shared) == pytest.approx(scores)
+
+
 def test_spelling_probabilities_add_up():
     code = np.arange(0, 40_000, 7)
     model = language_model.fit_spelling(code, np.ones(len(code), np.int64) * 3, np.random.default_rng(1))
