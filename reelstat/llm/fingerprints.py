op1_passage_fingerprints: size sketching tasks by their digests

Symptom: Comparing the sketches of text pairs spilled 1,525 MB to disk on 0.51 GB of documents.
Evidence: All of it came from the stage that sketches and peels. Its 17 tasks were sized by the bytes of the shuffled digests, but each digest takes three table cells, which need far more memory.
Fix: Count the digests first and deal the texts to as many tasks as that number asks for, 500,000 digests each.
Effect: at 0.6 GB of input CPU 1038 -> 1190 s, shuffle 1.21 -> 1.21 GB, spill 1.95 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 7428 -> 2114 MB; at 6 GB of input CPU 13823 -> 7690 s, shuffle 14.22 -> 14.57 GB, spill 132.80 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 569 -> 20 s, peak JVM execution memory of a task 33934 -> 2114 MB; with hot keys, at 0.6 GB of input CPU 647 -> 560 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 2953 -> 2114 MB.

@@ -28,6 +28,8 @@ SHORT_TEXT, SHORT_PASSAGE = 350, r"[^\n]{10}[^\s]{0,1000}|[^\n]+"
 LEAST_THIRD = 32
 #: Times that each third is peeled before a table counts as failed.
 ROUNDS = 4
+#: Digests that one task sketches. Each takes three cells, which need far more memory than the shuffled digest.
+DIGESTS_PER_TASK = 500_000
 
 
 def _checked(high: Column) -> Column:
@@ -68,6 +70,11 @@ def _cells(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("n").alias("n"), F.bit_xor("x").alias("x")).where("n <> 0 or x <> 0")
 
 
+def _tasks(rows: DataFrame, digests: Column) -> int:
+    """How many tasks the rows' digests ask for."""
+    return (rows.agg(F.sum(digests)).first()[0] or 0) // DIGESTS_PER_TASK + 1
+
+
 def sketch(members: DataFrame, keys: list[str]) -> DataFrame:
     """Sketches of the digests under each key.
 
@@ -111,7 +118,8 @@ def differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
     texts' fingerprints, both in the larger one's size. Pairs whose tables fail
     go on to larger ones until none is left; each attempt is checkpointed.
     """
-    found, left, growth = None, pairs.repartition(keys[0]), 1
+    tasks = _tasks(pairs, F.array_size("one") + F.array_size("other"))
+    found, left, growth = None, pairs.repartition(tasks, keys[0]), 1
     while True:
         third = F.greatest(_third("one"), _third("other")) * growth
         side = lambda name, n: F.transform(name, lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n")))
@@ -123,7 +131,7 @@ def differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
         found = good if found is None else found.unionByName(good)
         if failed.isEmpty():
             return found
-        left, growth = pairs.join(failed, keys, "left_semi").repartition(keys[0]), growth * 2
+        left, growth = pairs.join(failed, keys, "left_semi").repartition(tasks, keys[0]), growth * 2
 
 
 def _share(total: Column, apart: Column) -> Column:
@@ -149,7 +157,9 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     part, cell, n and x in hexadecimal, separated by spaces. Equal texts have
     equal fingerprints. Texts without passages have no row.
     """
-    members = texts.repartition(keys[0]).select(
+    # With fewer tasks than a join has, the fingerprints would be shuffled again for it.
+    least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = texts.repartition(max(least, _tasks(texts, F.array_size("digests"))), keys[0]).select(
         *keys, _third("digests").alias("third"), F.explode("digests").alias("digest"), F.lit(1).alias("n"))
     cell = F.concat_ws(".", F.col("part"), F.col("cell"), F.lower(F.hex("n")), F.lower(F.hex("x")))
     return sketch(members, keys).groupBy(*keys).agg(F.concat_ws(

@@ -123,6 +123,19 @@ def test_fingerprints_give_their_digests_back(spark):
     assert {r.id: r.digests for r in fingerprints.digests_of(stored, ["id"]).collect()} == want
 
 
+def test_sketching_tasks_grow_in_number_with_the_digests(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "DIGESTS_PER_TASK", 1000)
+    lines = lambda side: F.concat_ws("\n", F.transform(
+        F.sequence(F.lit(1), F.lit(10)), lambda i: F.concat_ws(" ", F.lit(side), "id", i)))
+    pairs = spark.range(400).select("id", *[fingerprints.digests(lines(side)).alias(side) for side in ("one", "other")])
+    tasks = lambda rows: rows.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks(fingerprints.differing(pairs, ["id"])) > 7
+    assert tasks(fingerprints.fingerprints(pairs.select("id", F.col("one").alias("digests")), ["id"])) > 3
+    # Without any digests there is one task and no result.
+    nothing = pairs.select("id", F.lit(None).cast("array<long>").alias("one"), "other")
+    assert fingerprints.differing(nothing, ["id"]).isEmpty() and fingerprints.differing(pairs.limit(0), ["id"]).isEmpty()
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = ("card 4539-1488-0343-6467, call (212) 555-0143 or 212-555-0143; 10.0.0.255 on 2020-02-29, "
             "mail ana.b7@x.org. Not valid: 4539148803436468, 300.1.1.1, 2021-02-29")
